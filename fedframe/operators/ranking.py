@@ -48,3 +48,38 @@ def smallest_k(df: DataFrame, group: list[str], order: list[str], k: int,
     w = Window.partitionBy(*group).orderBy(*ordering)
     return (df.withColumn(rank_col, F.row_number().over(w) - 1)
             .filter(F.col(rank_col) < k))
+
+
+def running_totals(df: DataFrame, group: list[str], key: str, values: list[str],
+                   width: int = RANGE_WIDTH) -> DataFrame:
+    """Cumulative ``sum`` and non-null ``count`` of ``values`` within ``group``.
+
+    Rows are ordered by the unique integer ``key``; each output column
+    ``cum_<v>`` / ``cnt_<v>`` covers every row of the group with key at most
+    the row's own.  Computed in two levels, like :func:`rank_within`, so a
+    group with billions of rows never lands in one task.
+    """
+    ranged = df.withColumn("_range", F.expr(f"`{key}` div {width}"))
+    local_w = (Window.partitionBy(*group, "_range").orderBy(key)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged
+    for v in values:
+        local = (local.withColumn(f"cum_{v}", F.sum(v).over(local_w))
+                 .withColumn(f"cnt_{v}", F.count(v).over(local_w)))
+    per_range = ranged.groupBy(*group, "_range").agg(
+        *[F.sum(v).alias(f"_s_{v}") for v in values],
+        *[F.count(v).alias(f"_c_{v}") for v in values])
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offs = per_range
+    for v in values:
+        offs = (offs.withColumn(f"_os_{v}", F.sum(f"_s_{v}").over(before))
+                .withColumn(f"_oc_{v}", F.coalesce(F.sum(f"_c_{v}").over(before), F.lit(0))))
+    offs = offs.select(*group, "_range", *[f"_os_{v}" for v in values],
+                       *[f"_oc_{v}" for v in values])
+    out = local.join(offs, [*group, "_range"])
+    for v in values:
+        out = (out.withColumn(f"cum_{v}", F.when(F.col(f"_os_{v}").isNull(), F.col(f"cum_{v}"))
+                              .when(F.col(f"cum_{v}").isNull(), F.col(f"_os_{v}"))
+                              .otherwise(F.col(f"cum_{v}") + F.col(f"_os_{v}")))
+               .withColumn(f"cnt_{v}", F.col(f"cnt_{v}") + F.col(f"_oc_{v}")))
+    return out.drop("_range", *[f"_os_{v}" for v in values], *[f"_oc_{v}" for v in values])

@@ -106,3 +106,76 @@ r AS (SELECT client_id, sample_id, row_number() OVER (PARTITION BY client_id ORD
 SELECT client_id, row_idx, sample_id,
   row_number() OVER (PARTITION BY client_id ORDER BY {U("'42|shuffle|' || client_id || '|' || row_idx")}, row_idx) - 1 AS new_idx
 FROM r"""
+
+UPDATES = """u AS (SELECT DISTINCT ON (update_seq) update_seq, client_id, lower(trim(model_id)) AS model_id,
+    declared_len, weights, n_samples, CASE WHEN weights IS NOT NULL THEN len(weights) END AS dim
+  FROM model_updates),
+p AS (SELECT *, CASE WHEN weights IS NULL THEN 'null_weights'
+    WHEN declared_len < 1 OR declared_len > 10000000 THEN 'bad_length'
+    WHEN dim <> declared_len THEN 'truncated'
+    WHEN NOT list_bool_and(list_transform(weights, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'bad_value'
+    END AS pre FROM u),
+e AS (SELECT model_id, arg_min(dim, update_seq) AS elen FROM p WHERE pre IS NULL GROUP BY model_id),
+v AS (SELECT p.*, coalesce(pre, CASE WHEN e.elen IS NULL OR dim <> e.elen THEN 'wrong_size' END) AS reason
+  FROM p LEFT JOIN e USING (model_id)),
+acc AS (SELECT * FROM v WHERE reason IS NULL),
+el AS (SELECT model_id, update_seq, n_samples, generate_subscripts(weights, 1) - 1 AS idx,
+  unnest(weights) AS x FROM acc),
+fedavg AS (SELECT model_id, idx::BIGINT AS idx, avg(x) AS value, count(*) AS n_updates FROM el GROUP BY ALL)"""
+
+VALIDATE_UPDATES = f"""WITH {UPDATES}
+SELECT update_seq, client_id, model_id, dim::BIGINT AS dim, reason IS NULL AS accepted, reason FROM v"""
+
+FEDAVG = f"WITH {UPDATES} SELECT * FROM fedavg"
+
+FEDAVG_WEIGHTED = f"""WITH {UPDATES}
+SELECT model_id, idx::BIGINT AS idx, sum(n_samples * x) / sum(n_samples) AS value,
+  sum(n_samples)::BIGINT AS total_samples, count(*) AS n_updates
+FROM el WHERE n_samples >= 1 GROUP BY ALL"""
+
+CENTROID_AVERAGE = f"""WITH {UPDATES}
+SELECT (idx // 8)::INT AS cluster_id, (idx % 8)::INT AS feature_index, value, n_updates
+FROM fedavg WHERE model_id = 'kmeans'"""
+
+UPDATES_LONG = f"""WITH {UPDATES},
+ex AS (SELECT update_seq, client_id, model_id, dim, generate_subscripts(weights, 1) - 1 AS idx,
+  unnest(weights) AS value FROM u WHERE len(weights) > 0)
+SELECT update_seq, client_id, model_id, dim::BIGINT AS dim, idx::BIGINT AS idx, value FROM ex
+UNION ALL SELECT update_seq, client_id, model_id, dim::BIGINT, NULL, NULL FROM u
+WHERE weights IS NULL OR len(weights) = 0"""
+
+FEDAVG_RUNNING = f"""WITH {UPDATES},
+fd AS (SELECT model_id, arg_min(dim, update_seq) AS fdim FROM acc GROUP BY model_id),
+all_el AS (SELECT model_id, update_seq, idx, x FROM el
+  UNION ALL SELECT model_id, update_seq, unnest(range(fdim)) AS idx, NULL::DOUBLE AS x
+  FROM v JOIN fd USING (model_id) WHERE reason IS NOT NULL),
+run AS (SELECT update_seq, idx, avg(x) OVER w AS m, count(x) OVER w AS c FROM all_el
+  WINDOW w AS (PARTITION BY model_id, idx ORDER BY update_seq ROWS UNBOUNDED PRECEDING)),
+agg AS (SELECT update_seq, max(c) AS n, list(m ORDER BY idx) AS rw FROM run GROUP BY update_seq)
+SELECT v.update_seq, v.model_id, v.reason IS NULL AS accepted, coalesce(n, 0)::BIGINT AS n_accepted,
+  CASE WHEN n > 0 THEN rw END AS running_weights
+FROM v LEFT JOIN agg USING (update_seq)"""
+
+LATEST_CLIENT_MODELS = f"""WITH {UPDATES}
+SELECT client_id, model_id, update_seq, weights, n_samples FROM acc
+JOIN (SELECT client_id, model_id, max(update_seq) AS update_seq FROM acc GROUP BY client_id, model_id)
+  USING (client_id, model_id, update_seq)"""
+
+REQUESTS = f"""r AS (SELECT DISTINCT ON (request_id) request_id, features FROM score_requests WHERE {CLEAN})"""
+
+SCORE_LINEAR_MODEL = f"""WITH {UPDATES}, {REQUESTS},
+m AS (SELECT model_id, list(value ORDER BY idx) AS w FROM fedavg GROUP BY model_id)
+SELECT request_id,
+  list_dot_product(features, (SELECT w FROM m WHERE model_id = 'linreg')) AS linreg_score,
+  1.0 / (1.0 + exp(-list_dot_product(features, (SELECT w FROM m WHERE model_id = 'logreg')))) AS logreg_probability,
+  CASE WHEN list_dot_product(features, (SELECT w FROM m WHERE model_id = 'lsvm')) >= 0 THEN 1.0
+       WHEN list_dot_product(features, (SELECT w FROM m WHERE model_id = 'lsvm')) < 0 THEN -1.0 END AS lsvm_class
+FROM r"""
+
+SCORE_KMEANS = f"""WITH {UPDATES}, {REQUESTS},
+c AS (SELECT (idx // 8)::INT AS cluster_id, list(value ORDER BY idx) AS cen FROM fedavg
+  WHERE model_id = 'kmeans' GROUP BY 1),
+d AS (SELECT request_id, cluster_id, list_sum(list_transform(list_zip(features, cen),
+  lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS dd FROM r, c)
+SELECT request_id, arg_min(cluster_id, (dd, cluster_id)) AS cluster_id, min(dd) AS sq_distance
+FROM d GROUP BY request_id"""
