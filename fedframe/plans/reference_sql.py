@@ -179,3 +179,29 @@ d AS (SELECT request_id, cluster_id, list_sum(list_transform(list_zip(features,
   lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS dd FROM r, c)
 SELECT request_id, arg_min(cluster_id, (dd, cluster_id)) AS cluster_id, min(dd) AS sq_distance
 FROM d GROUP BY request_id"""
+
+SQD = "list_sum(list_transform(list_zip({a}, {b}), lambda p: (p[1] - p[2]) * (p[1] - p[2])))"
+
+KMEANS_START = f"""{SAMPLES},
+r AS (SELECT client_id, sample_id, features,
+  row_number() OVER (PARTITION BY client_id ORDER BY sample_id) - 1 AS row_idx FROM clean),
+st AS (SELECT client_id, row_idx, features,
+  row_number() OVER (PARTITION BY client_id ORDER BY {U("'42|kinit|' || client_id || '|' || row_idx")}, row_idx) - 1
+    AS cluster_id, count(*) OVER (PARTITION BY client_id) AS n FROM r),
+init AS (SELECT client_id, cluster_id::INT AS cluster_id, row_idx, features AS centroid
+  FROM st WHERE cluster_id < 2 AND n >= 2),
+c AS (SELECT client_id, first(centroid) FILTER (cluster_id = 0) AS c0,
+  first(centroid) FILTER (cluster_id = 1) AS c1 FROM init GROUP BY client_id),
+d AS (SELECT r.sample_id, r.client_id, r.features, {SQD.format(a="features", b="c0")} AS d0,
+  {SQD.format(a="features", b="c1")} AS d1 FROM r JOIN c USING (client_id)),
+asg AS (SELECT sample_id, client_id, features, (CASE WHEN d1 < d0 THEN 1 ELSE 0 END)::INT AS cluster_id,
+  least(d0, d1) AS sq_distance FROM d)"""
+
+INIT_CENTROIDS = f"WITH {KMEANS_START} SELECT * FROM init"
+KMEANS_ASSIGN = f"WITH {KMEANS_START} SELECT sample_id, client_id, cluster_id, sq_distance FROM asg"
+KMEANS_UPDATE = f"""WITH {KMEANS_START},
+m AS (SELECT client_id, cluster_id, j, avg(features[j + 1]) AS v FROM asg, range(8) t(j) GROUP BY ALL),
+mv AS (SELECT client_id, cluster_id, list(v ORDER BY j) AS cen FROM m GROUP BY ALL),
+n AS (SELECT client_id, cluster_id, count(*) AS n_members FROM asg GROUP BY ALL)
+SELECT i.client_id, i.cluster_id, coalesce(mv.cen, i.centroid) AS centroid, coalesce(n.n_members, 0) AS n_members
+FROM init i LEFT JOIN mv USING (client_id, cluster_id) LEFT JOIN n USING (client_id, cluster_id)"""
