@@ -42,3 +42,60 @@ def kmeans(x, cents, iters):
     d = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(-1)
     costs.append(d.min(1).sum())
     return cents, members, costs
+
+
+def gini(pos, n):
+    if n == 0:
+        return 0.0
+    p = pos / n
+    return 1 - p * p - (1 - p) * (1 - p)
+
+
+def best_split(x, y):
+    """(rounded cost, f, first row, threshold, cost, n_left) or None; rows in order."""
+    n = len(y)
+    best = None
+    for f in range(x.shape[1]):
+        vals = x[:, f]
+        uniq, first = np.unique(vals, return_index=True)
+        for v, i in zip(uniq, first):
+            left = vals <= v
+            nl = int(left.sum())
+            if nl == n:
+                continue
+            pl = int((y[left] > 0).sum())
+            pos = int((y > 0).sum())
+            cost = (nl * gini(pl, nl) + (n - nl) * gini(pos - pl, n - nl)) / n
+            cand = (round(cost, 12), f, int(i), float(v), cost, nl)
+            if best is None or cand[:3] < best[:3]:
+                best = cand
+    return best
+
+
+def grow(x, y, depth=0, node=1, out=None, max_depth=10):
+    out = {} if out is None else out
+    n, pos = len(y), int((y > 0).sum())
+    split = None
+    if not (depth >= max_depth or n <= 1 or pos == 0 or pos == n):
+        split = best_split(x, y)
+    if split is None:
+        out[node] = (-1, 0.0, 1.0 if y.sum() >= 0 else -1.0)
+        return out
+    f, t = split[1], split[3]
+    out[node] = (f, t, 0.0)
+    left = x[:, f] <= t
+    grow(x[left], y[left], depth + 1, 2 * node, out, max_depth)
+    grow(x[~left], y[~left], depth + 1, 2 * node + 1, out, max_depth)
+    return out
+
+
+def predict(tree, v):
+    node = 1
+    while tree[node][0] >= 0:
+        f, t, _ = tree[node]
+        node = 2 * node if v[f] <= t else 2 * node + 1
+    return tree[node][2]
+
+
+def draws(cid, n, tree):
+    return [int(np.floor(u("boot", cid, tree, i) * n)) for i in range(n)]
