@@ -205,3 +205,41 @@ mv AS (SELECT client_id, cluster_id, list(v ORDER BY j) AS cen FROM m GROUP BY A
 n AS (SELECT client_id, cluster_id, count(*) AS n_members FROM asg GROUP BY ALL)
 SELECT i.client_id, i.cluster_id, coalesce(mv.cen, i.centroid) AS centroid, coalesce(n.n_members, 0) AS n_members
 FROM init i LEFT JOIN mv USING (client_id, cluster_id) LEFT JOIN n USING (client_id, cluster_id)"""
+
+STUMP_POOL = """st AS (SELECT DISTINCT ON (update_seq, round) * FROM stump_uploads),
+bad AS (SELECT DISTINCT update_seq FROM st
+  WHERE NOT (feature_index BETWEEN 0 AND 7 AND isfinite(threshold) AND isfinite(alpha))),
+pool AS (SELECT update_seq, client_id, round, feature_index, threshold, alpha FROM st
+  WHERE update_seq NOT IN (SELECT update_seq FROM bad))"""
+
+FOREST_POOL = """n AS (SELECT DISTINCT ON (update_seq, tree_id, node_id) * FROM tree_uploads),
+chk AS (SELECT n.*, l.node_id IS NOT NULL AS has_l, r.node_id IS NOT NULL AS has_r,
+    p.feature_index AS parent_f
+  FROM n LEFT JOIN n l ON l.update_seq = n.update_seq AND l.tree_id = n.tree_id AND l.node_id = 2 * n.node_id
+  LEFT JOIN n r ON r.update_seq = n.update_seq AND r.tree_id = n.tree_id AND r.node_id = 2 * n.node_id + 1
+  LEFT JOIN n p ON p.update_seq = n.update_seq AND p.tree_id = n.tree_id AND p.node_id = n.node_id // 2),
+badf AS (SELECT DISTINCT update_seq FROM chk WHERE
+  feature_index < -1 OR feature_index > 7
+  OR (feature_index >= 0 AND (isnan(threshold) OR NOT has_l OR NOT has_r))
+  OR (feature_index = -1 AND prediction NOT IN (-1.0, 1.0))
+  OR (node_id <> 1 AND (parent_f IS NULL OR parent_f < 0))),
+fpool AS (SELECT update_seq, client_id, tree_id, node_id, feature_index, threshold, prediction FROM n
+  WHERE update_seq NOT IN (SELECT update_seq FROM badf))"""
+
+STUMP_UNION = f"WITH {STUMP_POOL} SELECT * FROM pool"
+FOREST_UNION = f"WITH {FOREST_POOL} SELECT * FROM fpool"
+
+QUORUM_PREDICT = f"""WITH {STUMP_POOL}, {FOREST_POOL},
+f AS (SELECT DISTINCT update_seq FROM fpool),
+s AS (SELECT update_seq, count(*) AS k FROM pool GROUP BY update_seq),
+sc AS (SELECT update_seq, sum(k) OVER (ORDER BY update_seq) AS c FROM s)
+SELECT 'forest' AS pool, (SELECT count(*) FROM f) AS pool_size, 2::BIGINT AS quorum,
+  (SELECT update_seq FROM f ORDER BY update_seq LIMIT 1 OFFSET 1) AS met_at_seq
+UNION ALL SELECT 'stump', (SELECT coalesce(sum(k), 0) FROM s)::BIGINT, 5::BIGINT,
+  (SELECT min(update_seq) FROM sc WHERE c >= 5)"""
+
+POOLED_STUMP_PREDICT = f"""WITH {STUMP_POOL}, {REQUESTS},
+sc AS (SELECT request_id, sum(alpha * CASE WHEN features[feature_index + 1] <= threshold THEN 1.0 ELSE -1.0 END)
+  AS score FROM r, pool GROUP BY request_id)
+SELECT request_id, score, CASE WHEN score >= 0 THEN 1.0 ELSE -1.0 END AS prediction FROM sc
+WHERE (SELECT count(*) FROM pool) >= 5"""

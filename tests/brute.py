@@ -99,3 +99,29 @@ def predict(tree, v):
 
 def draws(cid, n, tree):
     return [int(np.floor(u("boot", cid, tree, i) * n)) for i in range(n)]
+
+
+def adaboost(x, y, rounds=5):
+    n = len(y)
+    w = np.full(n, 1.0 / n)
+    out = []
+    for _ in range(rounds):
+        best = None
+        for f in range(x.shape[1]):
+            vals = x[:, f]
+            uniq, first = np.unique(vals, return_index=True)
+            for v, i in zip(uniq, first):
+                h = np.where(vals <= v, 1.0, -1.0)
+                err = w[h != y].sum()
+                cand = (round(err, 12), f, int(i), float(v), err)
+                if best is None or cand[:3] < best[:3]:
+                    best = cand
+        _, f, _, t, err = best
+        if round(err, 12) >= 1:
+            return out, True
+        alpha = 0.5 * np.log((1 - err) / (err + 1e-10))
+        h = np.where(x[:, f] <= t, 1.0, -1.0)
+        w = w * np.exp(-alpha * y * h)
+        w = w / w.sum()
+        out.append((f, t, err, alpha, w.copy()))
+    return out, False
