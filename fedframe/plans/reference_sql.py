@@ -243,3 +243,34 @@ sc AS (SELECT request_id, sum(alpha * CASE WHEN features[feature_index + 1] <= t
   AS score FROM r, pool GROUP BY request_id)
 SELECT request_id, score, CASE WHEN score >= 0 THEN 1.0 ELSE -1.0 END AS prediction FROM sc
 WHERE (SELECT count(*) FROM pool) >= 5"""
+
+SIGNED_ROWS = f"""{SAMPLES}, {CLS},
+rows AS (SELECT client_id, sample_id, x AS features, y,
+  row_number() OVER (PARTITION BY client_id ORDER BY sample_id) - 1 AS row_idx,
+  count(*) OVER (PARTITION BY client_id) AS n FROM cls)"""
+
+MINIBATCH_ASSIGN = f"""WITH {SIGNED_ROWS}
+SELECT client_id, row_idx, sample_id, (row_idx // 100)::INT AS batch FROM rows
+WHERE row_idx // 100 < least(3, n // 100)"""
+
+RBF_KERNEL_MATRIX = f"""SELECT a.support_idx AS support_i, b.support_idx AS support_j,
+  exp(-0.1 * {SQD.format(a="a.features", b="b.features")}) AS k
+FROM kernel_support a, kernel_support b"""
+
+KERNEL_MODEL = f"""{UPDATES},
+kw AS (SELECT idx AS support_idx, value AS w FROM fedavg WHERE model_id = 'kernel_svm')"""
+
+KERNEL_SCORE = f"""WITH {SIGNED_ROWS}, {KERNEL_MODEL}
+SELECT r.sample_id, r.client_id, sum(kw.w * exp(-0.1 * {SQD.format(a="r.features", b="s.features")})) AS score
+FROM rows r, kernel_support s JOIN kw USING (support_idx) GROUP BY r.sample_id, r.client_id"""
+
+KERNEL_HINGE_LOSS = f"""WITH {SIGNED_ROWS}, {KERNEL_MODEL},
+sc AS (SELECT r.sample_id, r.client_id, any_value(r.y) AS y,
+  sum(kw.w * exp(-0.1 * {SQD.format(a="r.features", b="s.features")})) AS f
+  FROM rows r, kernel_support s JOIN kw USING (support_idx) GROUP BY r.sample_id, r.client_id)
+SELECT client_id, avg(greatest(0.0, 1.0 - y * f)) AS hinge_loss, count(*) AS n_rows FROM sc GROUP BY client_id"""
+
+SCORE_KERNEL_MODEL = f"""WITH {KERNEL_MODEL}, {REQUESTS},
+sc AS (SELECT r.request_id, sum(kw.w * exp(-0.1 * {SQD.format(a="r.features", b="s.features")})) AS score
+  FROM r, kernel_support s JOIN kw USING (support_idx) GROUP BY r.request_id)
+SELECT request_id, score, CASE WHEN score >= 0 THEN 1.0 ELSE -1.0 END AS prediction FROM sc"""

@@ -125,3 +125,35 @@ def adaboost(x, y, rounds=5):
         w = w / w.sum()
         out.append((f, t, err, alpha, w.copy()))
     return out, False
+
+
+def kernel_train(x, y, s, w0, carry=True, batch=100, max_batches=3, eta=0.01, gamma=0.1,
+                 stop=None, all_x=None, all_y=None):
+    """Snapshots (and hinge losses) of the sequential kernel SVM."""
+    w = w0.copy()
+    snaps, losses = [], []
+    nb = min(max_batches, len(y) // batch)
+    for b in range(nb):
+        g = np.zeros_like(w)
+        for t in range(b * batch, (b + 1) * batch):
+            k = np.exp(-gamma * ((s - x[t]) ** 2).sum(1))
+            if y[t] * (k @ w) < 1:
+                if carry:
+                    g -= y[t] * k
+                else:
+                    w = w + eta * y[t] * k
+            if carry:
+                w = w - eta * g
+        snaps.append(w.copy())
+        if stop is not None:
+            kk = np.exp(-gamma * ((all_x[:, None, :] - s[None, :, :]) ** 2).sum(-1))
+            loss = np.maximum(0, 1 - all_y * (kk @ w)).mean()
+            losses.append(loss)
+            if loss < stop:
+                break
+    return snaps, losses
+
+
+def normal_start(cid, idx):
+    return np.array([0.01 * np.sqrt(-2 * np.log(u("init", cid, j))) * np.cos(2 * np.pi * u("init2", cid, j))
+                     for j in idx])
