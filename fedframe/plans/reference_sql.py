@@ -274,3 +274,12 @@ SCORE_KERNEL_MODEL = f"""WITH {KERNEL_MODEL}, {REQUESTS},
 sc AS (SELECT r.request_id, sum(kw.w * exp(-0.1 * {SQD.format(a="r.features", b="s.features")})) AS score
   FROM r, kernel_support s JOIN kw USING (support_idx) GROUP BY r.request_id)
 SELECT request_id, score, CASE WHEN score >= 0 THEN 1.0 ELSE -1.0 END AS prediction FROM sc"""
+
+WIDE = """w AS (SELECT DISTINCT ON (record_code) * FROM wide_records),
+wl AS (SELECT record_code, target AS label,
+  [var_0, var_1, var_2, var_3, var_4, var_5, var_6, var_7, var_8, var_9, var_10, var_11, var_12, var_13, var_14, var_15, var_16, var_17, var_18, var_19, var_20, var_21, var_22, var_23, var_24, var_25, var_26, var_27, var_28, var_29, var_30, var_31, var_32, var_33, var_34, var_35, var_36, var_37, var_38, var_39, var_40, var_41, var_42, var_43, var_44, var_45, var_46, var_47, var_48, var_49, var_50, var_51, var_52, var_53, var_54, var_55, var_56, var_57, var_58, var_59, var_60, var_61, var_62, var_63, var_64, var_65, var_66, var_67, var_68, var_69, var_70, var_71, var_72, var_73, var_74, var_75, var_76, var_77, var_78, var_79, var_80, var_81, var_82, var_83, var_84, var_85, var_86, var_87, var_88, var_89, var_90, var_91, var_92, var_93, var_94, var_95, var_96, var_97, var_98, var_99, var_100, var_101, var_102, var_103, var_104, var_105, var_106, var_107, var_108, var_109, var_110, var_111, var_112, var_113, var_114, var_115, var_116, var_117, var_118, var_119, var_120, var_121, var_122, var_123, var_124, var_125, var_126, var_127, var_128, var_129, var_130, var_131, var_132, var_133, var_134, var_135, var_136, var_137, var_138, var_139, var_140, var_141, var_142, var_143, var_144, var_145, var_146, var_147, var_148, var_149, var_150, var_151, var_152, var_153, var_154, var_155, var_156, var_157, var_158, var_159, var_160, var_161, var_162, var_163, var_164, var_165, var_166, var_167, var_168, var_169, var_170, var_171, var_172, var_173, var_174, var_175, var_176, var_177, var_178, var_179, var_180, var_181, var_182, var_183, var_184, var_185, var_186, var_187, var_188, var_189, var_190, var_191, var_192, var_193, var_194, var_195, var_196, var_197, var_198, var_199]::DOUBLE[] AS features FROM w),
+acc AS (SELECT * FROM wl WHERE label IN (0, 1)
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x))))"""
+
+LOAD_LABELED_CSV = f"""WITH {WIDE}
+SELECT record_code, row_number() OVER (ORDER BY record_code) - 1 AS row_idx, label, features FROM acc"""
