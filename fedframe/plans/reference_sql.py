@@ -283,3 +283,7 @@ acc AS (SELECT * FROM wl WHERE label IN (0, 1)
 
 LOAD_LABELED_CSV = f"""WITH {WIDE}
 SELECT record_code, row_number() OVER (ORDER BY record_code) - 1 AS row_idx, label, features FROM acc"""
+
+SAMPLE_INGEST_STREAM = f"""WITH {SAMPLES}
+SELECT sample_id, client_id, features, CASE WHEN isfinite(target) THEN target END AS target,
+  CASE WHEN flag IN (0, 1) THEN flag END AS flag, collected_at FROM clean"""

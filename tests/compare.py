@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB query over the same tables."""
 
+import datetime
 import math
 
 import duckdb
@@ -16,7 +17,14 @@ def duck(data_dir, sql):
             for r in con.execute(sql).fetchall()]
 
 
+def _naive_utc(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(a, b, tol):
+    a, b = _naive_utc(a), _naive_utc(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (list, tuple)):
