@@ -83,3 +83,54 @@ def running_totals(df: DataFrame, group: list[str], key: str, values: list[str],
                               .otherwise(F.col(f"cum_{v}") + F.col(f"_os_{v}")))
                .withColumn(f"cnt_{v}", F.col(f"cnt_{v}") + F.col(f"_oc_{v}")))
     return out.drop("_range", *[f"_os_{v}" for v in values], *[f"_oc_{v}" for v in values])
+
+
+LARGE_GROUP = 1 << 20
+RANGES = 4096
+
+
+def sorted_prefix_sums(df: DataFrame, group: list[str], order: str, values: list[str],
+                       large: int = LARGE_GROUP, ranges: int = RANGES,
+                       accuracy: int = 100_000) -> DataFrame:
+    """Running sums of ``values`` over rows ordered by ``order`` within ``group``.
+
+    Adds ``cum_<v>`` (rows with order at most this row's; ``order`` must be
+    unique within the group) and ``tot_<v>`` (the whole group).  Groups of
+    at most ``large`` rows use one window each.  Larger groups are cut into
+    ``ranges`` ranges at approximate quantiles of ``order``; each range
+    has its own window and is offset by the sums of the ranges below it, so
+    no task holds a whole large group.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_gn"))
+    flagged = df.join(sizes, group)
+    small = flagged.filter(F.col("_gn") <= large).drop("_gn")
+    big = flagged.filter(F.col("_gn") > large).drop("_gn")
+
+    upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                 Window.currentRow)
+    whole = Window.partitionBy(*group)
+    small_out = small
+    for v in values:
+        small_out = (small_out.withColumn(f"cum_{v}", F.sum(v).over(upto))
+                     .withColumn(f"tot_{v}", F.sum(v).over(whole)))
+
+    pcts = [i / ranges for i in range(1, ranges)]
+    bounds = big.groupBy(*group).agg(F.percentile_approx(order, pcts, accuracy).alias("_b"))
+    ranged = (big.join(bounds, group)
+              .withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col(order)))).drop("_b"))
+    local_w = (Window.partitionBy(*group, "_k").orderBy(order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged
+    for v in values:
+        local = local.withColumn(f"cum_{v}", F.sum(v).over(local_w))
+    per = ranged.groupBy(*group, "_k").agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
+    below = Window.partitionBy(*group).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    for v in values:
+        per = (per.withColumn(f"_o_{v}", F.coalesce(F.sum(f"_s_{v}").over(below), F.lit(0)))
+               .withColumn(f"tot_{v}", F.sum(f"_s_{v}").over(Window.partitionBy(*group))))
+    per = per.select(*group, "_k", *[f"_o_{v}" for v in values], *[f"tot_{v}" for v in values])
+    big_out = local.join(per, [*group, "_k"])
+    for v in values:
+        big_out = big_out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"_o_{v}"))
+    big_out = big_out.drop("_k", *[f"_o_{v}" for v in values])
+    return small_out.unionByName(big_out)

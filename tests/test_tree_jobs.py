@@ -65,3 +65,26 @@ def test_bootstrap_counts_sum_to_n(spark, sf001):
     for cid, (_, x, _) in data.items():
         for t in range(5):
             assert sums[(cid, t)] == len(x)
+
+
+def test_ranged_sums_choose_the_same_splits(spark, sf001):
+    from pyspark.sql import functions as F
+    from fedframe.operators import trees as tr
+    rows = tj._single_tree_rows(tj._signed(spark, sf001)).withColumn("node_id", F.lit(1).cast("long"))
+    plain = sorted(tr.best_splits(rows).collect())
+    ranged = sorted(tr.best_splits(rows, large=10).collect())
+    assert plain == ranged
+
+
+def test_ranged_sums_choose_the_same_stumps(spark, sf001):
+    from pyspark.sql import functions as F
+    from fedframe.operators import boosting as bo
+    rows = tj._signed(spark, sf001)
+    n = rows.groupBy("client_id").count()
+    rows = rows.join(n, "client_id").withColumn("w", F.lit(1.0) / F.col("count")).drop("count")
+    plain = sorted(bo.best_stumps(rows).collect())
+    ranged = sorted(bo.best_stumps(rows, large=10).collect())
+    assert len(plain) == len(ranged)
+    for a, b in zip(plain, ranged):
+        assert (a.client_id, a.feature_index, a.threshold) == (b.client_id, b.feature_index, b.threshold)
+        assert abs(a.error - b.error) < 1e-12
