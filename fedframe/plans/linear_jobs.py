@@ -7,14 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedframe.functions.vectors import WIDTH, dot, sigmoid
+from fedframe.functions.vectors import WIDTH, dot, is_clean_vector, sigmoid
 from fedframe.operators import linear
 from fedframe.session import join_small, new_run_dir, read_table, write_table
 from fedframe.sources.samples import (assemble_features as _assemble, check_samples,
-                                      client_summary as _summary, family_rows,
-                                      read_samples, with_row_idx)
-from fedframe.functions.vectors import is_clean_vector
-from fedframe.functions.seeded import uniform_weight
+                                      client_summary as _summary, family_rows, flag_ok,
+                                      read_samples, target_ok)
 
 _FAMILY = {"squared": "regression", "logistic": "logistic", "hinge": "signed"}
 _START = {"squared": "uniform", "logistic": "uniform", "hinge": "normal"}
@@ -103,7 +101,6 @@ def _scored_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, residual and margin of each clean row under its site's start."""
     s = _scored_clean_rows(spark, data_dir)
-    from fedframe.sources.samples import flag_ok, target_ok
     return s.select("sample_id", "client_id", "score",
                     F.when(target_ok(), F.col("target") - F.col("score")).alias("residual"),
                     F.when(flag_ok(), (F.lit(2.0) * F.col("flag") - 1.0) * F.col("score"))
@@ -115,10 +112,6 @@ def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("sample_id", "client_id", sigmoid(F.col("score")).alias("probability"))
 
 
-def _global_model_rows(run: str, r: int, g: list[float]) -> list[tuple]:
-    return [(r, j, float(g[j])) for j in range(len(g))]
-
-
 def _rounds(spark: SparkSession, data_dir: str, loss: str, rounds: int, job: str,
             width: int = WIDTH, eta: float = linear.ETA) -> DataFrame:
     """Multi-round federated training from a zero global model.
