@@ -16,7 +16,7 @@ MAX_INLINE_MODEL = 100_000
 
 
 def validate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every upload; rejected ones go to a quarantine table."""
+    """Check every upload; rejected ones go to a quarantine table."""
     run = new_run_dir(spark, "validate_updates")
     v = write_table(validated_updates(spark, data_dir), f"{run}/validated")
     write_table(v.filter(~F.col("accepted")), f"{run}/quarantine")
