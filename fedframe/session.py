@@ -5,6 +5,8 @@ checkpoint directory (``spark.checkpoint.dir``), which on a cluster is a
 shared file system that survives the loss of executors.  When the setting
 is absent a directory is chosen once per session: a fresh temporary folder
 for a local master, or a folder under the warehouse directory otherwise.
+A warehouse on a machine's own disk is refused on a cluster, because each
+executor would write its share of a table to a disk that no other one reads.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ def work_root(spark: SparkSession) -> str:
         if sc.master.startswith("local"):
             configured = tempfile.mkdtemp(prefix="fedframe-")
         else:
-            configured = spark.conf.get("spark.sql.warehouse.dir") + "/_fedframe_work"
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if ":" not in warehouse or warehouse.startswith("file:"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = warehouse + "/_fedframe_work"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
