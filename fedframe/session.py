@@ -14,8 +14,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
@@ -61,15 +62,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+BROADCAST_BYTES = 64 << 20
+FIELD_BYTES = 16
+
+
+def _field_bytes(name: str, kind: T.DataType) -> Column:
+    """Bytes that one field takes in memory, at most."""
+    column = F.col(f"`{name}`")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return FIELD_BYTES + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        fields = len(kind.elementType.fields) if isinstance(kind.elementType, T.StructType) else 1
+        return FIELD_BYTES + FIELD_BYTES * fields * F.greatest(F.size(column), F.lit(0))
+    if isinstance(kind, (T.MapType, T.StructType)):
+        return FIELD_BYTES + F.octet_length(F.to_json(column))
+    return F.lit(FIELD_BYTES)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = 2_000_000) -> DataFrame:
+               max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join a big table to a side that is usually small.
 
-    The small side is broadcast only after its row count is checked against
-    ``max_rows``; beyond that the join is left to a shuffle join, where
-    adaptive execution splits skewed keys (a hot client) across tasks.
+    The small side is broadcast only after its rows were measured and take at
+    most ``max_bytes``; beyond that the join is left to a shuffle join, where
+    adaptive execution splits skewed keys (a hot client) across tasks.  The
+    rows of both plans are the same.
     """
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    row = sum((_field_bytes(f.name, f.dataType) for f in small.schema.fields), F.lit(0))
+    taken = small.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+    return big.join(F.broadcast(small) if taken <= max_bytes else small, on, how)
