@@ -32,10 +32,13 @@ def shingled(rows: DataFrame, text: str) -> DataFrame:
     shingle together; no words make none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    last = F.greatest(F.size("_words") - SHINGLE_WORDS + 1, F.least(F.size("_words"), F.lit(1)))
-    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return rows.withColumn("_words", words).withColumn("shingles", F.transform(
-        starts, lambda i: F.xxhash64(F.slice("_words", i, SHINGLE_WORDS)))).drop("_words")
+
+    def hashes(found: Column) -> Column:
+        last = F.greatest(F.size(found) - SHINGLE_WORDS + 1, F.least(F.size(found), F.lit(1)))
+        starts = F.when(last > 0, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(SHINGLE_WORDS)]))
+    # The words are bound as a lambda's argument, so that a text is split once and not for every shingle.
+    return rows.withColumn("shingles", F.flatten(F.transform(F.array(words), hashes)))
 
 
 def least_matches(sketch: int, containment: float) -> int:
@@ -47,8 +50,8 @@ def least_matches(sketch: int, containment: float) -> int:
 def sketches(items: DataFrame, containment: float) -> DataFrame:
     """(item_id, shingle, needed): every item's smallest shingles by its size partition.
 
-    Partition ``k`` holds the items with more shingles than ``SKETCH_SIZES[k - 1]``;
-    items smaller than the first size are sketched by all they have.
+    An item gets the largest sketch that is less than half its shingles, the first
+    size at least; items smaller than that are sketched by all they have.
     """
     size = F.size("shingles")
     kept, needed = F.lit(SKETCH_SIZES[0]), F.lit(least_matches(SKETCH_SIZES[0], containment))
@@ -80,7 +83,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     def matched(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """Distinct shingles that documents share with the wanted ones."""
-        found = shingled(rows, "text").select("doc_id", F.explode("shingles").alias("shingle"))
+        found = shingled(rows, "text").select("doc_id", F.explode_outer("shingles").alias("shingle"))
         return join_small(found, wanted, "shingle").select("doc_id", "item_id", "shingle", "needed").distinct()
 
     candidates = (matched(docs, sketches(items, containment))

@@ -24,29 +24,59 @@ from fedframe.session import new_run_dir, read_table, write_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PIECES_PER_GROUP = 16_384
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+STOPS = (".", ",")
 
 
 class WordTokenizer:
     """Ids of whole texts by a tokenizer whose tokens never span white space.
 
     Words repeat, so each distinct word is tokenized once and remembered; the
-    memory is emptied when it holds ``KNOWN_WORDS`` words.
+    memory is emptied when it holds ``KNOWN_WORDS`` words.  Words of letters only
+    are tokenized together as one text, whose ids fall apart into words where a
+    token ends a word (``</w>``), and a stop after such a word is a token of its own.  All
+    others are tokenized one by one.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
 
+    def _learn_each(self, words: list[str]) -> None:
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
+
+    def _learn_together(self, words: list[str]) -> None:
+        joined = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return self._learn_each(words)
+        raw = ids.tobytes()
+        self._known.update(zip(words, (raw[i:j] for i, j in zip([0, *ends], ends))))
+
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit token ids of one text, without special tokens added."""
         words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self._known})
-        if len(self._known) + len(new) > KNOWN_WORDS:
-            self._known, new = {}, list(set(words))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join([self._known[w] for w in words])
+        found = list(map(self._known.get, words))
+        if None in found:
+            if len(self._known) > KNOWN_WORDS:
+                self._known = {}
+            self._learn({w for w, ids in zip(words, found) if ids is None or not self._known})
+            found = [self._known[w] for w in words]
+        return b"".join(found)
+
+    def _learn(self, new: set[str]) -> None:
+        closed = [w for w in new if w[-1:] in STOPS and w[:-1].isalpha()]
+        new = new.difference(closed).union([w[:-1] for w in closed], STOPS if closed else ())
+        if plain := [w for w in new if w.isalpha()]:
+            self._learn_together(plain)
+        if other := [w for w in new if not w.isalpha()]:
+            self._learn_each(other)
+        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
 
 
 @lru_cache(maxsize=2)
