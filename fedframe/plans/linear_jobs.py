@@ -3,6 +3,8 @@ and the linear SVM, trained per site and merged by unweighted mean."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +40,10 @@ def _fed(spark: SparkSession, data_dir: str, loss: str, job: str) -> DataFrame:
 def sample_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every sample row; bad rows are written to a quarantine table."""
     run = new_run_dir(spark, "sample_validation")
-    checked = write_table(check_samples(read_samples(spark, data_dir)), f"{run}/checked")
-    write_table(checked.filter(F.col("reason").isNotNull()), f"{run}/quarantine")
+    samples = read_samples(spark, data_dir)
+    checked = write_table(check_samples(samples), f"{run}/checked")
+    bad = checked.filter(F.col("reason").isNotNull()).select("sample_id", "reason")
+    write_table(join_small(samples.dropDuplicates(["sample_id"]), bad, "sample_id"), f"{run}/quarantine")
     return checked
 
 
@@ -158,6 +162,38 @@ def fed_logreg_rounds(spark: SparkSession, data_dir: str, rounds: int = 20) -> D
     return _rounds(spark, data_dir, "logistic", rounds, "fed_logreg_rounds")
 
 
+def _weighted_rounds(spark: SparkSession, data_dir: str, loss: str, model_id: str, rounds: int, run: str,
+                     width: int = WIDTH, eta: float = linear.ETA) -> DataFrame:
+    """Rounds from a zero model whose merge weighs each site's model by its rows."""
+    rows = family_rows(read_samples(spark, data_dir), _FAMILY[loss])
+    rows = write_table(rows.select("client_id", "features", "label"), f"{run}/{model_id}/training_rows")
+    start, models = [0.0] * width, []
+    for number in range(1, rounds + 1):
+        folder = f"{run}/{model_id}/round={number:03d}"
+        weights = [F.lit(v) for v in start]
+        new = F.array(*linear.apply_gradient(loss, weights, eta, width))
+        clients = write_table(linear.gradient_sums(rows, loss, weights, width).select(
+            "client_id", "n", new.alias("weights")), f"{folder}/client_weights")
+        means = [F.sum(F.col("weights")[j] * F.col("n")) / F.sum("n") for j in range(width)]
+        merged = clients.agg(F.array(*means).alias("weights"), F.sum("n").alias("total_samples"))
+        merged = write_table(merged.where("total_samples > 0"), f"{folder}/merged_model")
+        found = merged.first()
+        if found is None:
+            return merged.select(F.lit(model_id).alias("model_id"), F.lit(0).alias("round"), F.lit(0).alias(
+                "feature_index"), F.lit(0.0).alias("weight"), "total_samples")
+        start = found.weights
+        models.append(merged.select(F.lit(model_id).alias("model_id"), F.lit(number).alias("round"),
+                                    F.posexplode("weights").alias("feature_index", "weight"), "total_samples"))
+    return reduce(DataFrame.union, models)
+
+
+def fedavg_weighted_rounds(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """Linear and logistic regression over rounds in which a site counts by its number of rows."""
+    run = new_run_dir(spark, "fedavg_weighted_rounds")
+    return _weighted_rounds(spark, data_dir, "squared", "linreg", rounds, run).union(
+        _weighted_rounds(spark, data_dir, "logistic", "logreg", rounds, run))
+
+
 def _least_squares(spark: SparkSession, rows: DataFrame, ridge: float = 1e-6) -> list[float]:
     """Federated least squares with an intercept.
 

@@ -14,8 +14,10 @@ from fedframe.sources.samples import family_rows, read_samples, with_row_idx
 FOREST_QUORUM = 2
 
 
-def _signed(spark, data_dir, run=None):
-    rows = with_row_idx(family_rows(read_samples(spark, data_dir), "signed")).select(
+def _signed(spark, data_dir, run=None, chosen=None):
+    samples = read_samples(spark, data_dir)
+    samples = samples if chosen is None else samples.where(chosen)
+    rows = with_row_idx(family_rows(samples, "signed")).select(
         "client_id", "sample_id", "row_idx", "features", F.col("label").alias("y"))
     return write_table(rows, f"{run}/training_rows") if run else rows
 
@@ -69,9 +71,9 @@ def _bagged_rows(rows: DataFrame, draws: DataFrame) -> DataFrame:
         F.col("multiplicity").alias("mult"), F.col("first_draw").alias("first"))
 
 
-def _forest(spark, data_dir, job, approx=False):
+def _forest(spark, data_dir, job, approx=False, chosen=None):
     run = new_run_dir(spark, job)
-    rows = _signed(spark, data_dir, run)
+    rows = _signed(spark, data_dir, run, chosen)
     draws = write_table(trees.bootstrap(rows), f"{run}/bootstrap")
     bag = _bagged_rows(rows, draws)
     if approx:
@@ -142,3 +144,24 @@ def fed_forest(spark: SparkSession, data_dir: str) -> DataFrame:
                                    F.lit(0).cast("long").alias("votes_pos"),
                                    F.lit(0).cast("long").alias("votes_neg"))
     return vote_result(pools.forest_votes(req, pool, ["update_seq", "tree_id"]))
+
+
+def fed_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the held-out fifth of all rows by the forests that sites trained on the rest.
+
+    Accuracy is the mean of ``correct``; it is written to the run's ``accuracy`` table.
+    """
+    held = F.pmod("sample_id", F.lit(5)) == 0
+    run, _, nodes = _forest(spark, data_dir, "fed_forest_holdout", chosen=~held)
+    pool = write_table(nodes.withColumn("update_seq", F.col("client_id")), f"{run}/forest_pool")
+    tests = family_rows(read_samples(spark, data_dir).where(held), "signed")
+    if pool.select("client_id").distinct().count() < FOREST_QUORUM:
+        tests = tests.limit(0)
+    votes = pools.forest_votes(tests.select(F.col("sample_id").alias("request_id"), "features"), pool,
+                               ["update_seq", "tree_id"])
+    predicted = (F.col("votes_pos") > F.col("votes_neg")).cast("int")
+    result = write_table(tests.join(votes.withColumnRenamed("request_id", "sample_id"), "sample_id").select(
+        "sample_id", "votes_pos", "votes_neg", predicted.alias("prediction"),
+        (predicted == (F.col("label") > 0).cast("int")).alias("correct")), f"{run}/predictions")
+    write_table(result.agg(F.avg(F.col("correct").cast("double")).alias("accuracy")), f"{run}/accuracy")
+    return result

@@ -49,7 +49,7 @@ def validate(updates: DataFrame, expected: DataFrame | None = None) -> DataFrame
     if expected is None:
         expected = (pre.filter(F.col("_pre").isNull()).groupBy("model_id")
                     .agg(F.min_by("dim", "update_seq").alias("expected_len")))
-    checked = join_small(pre, expected, "model_id", how="left", max_rows=100_000)
+    checked = join_small(pre, expected, "model_id", how="left")
     reason = F.coalesce(
         F.col("_pre"),
         F.when(F.col("expected_len").isNull() | (F.col("dim") != F.col("expected_len")),

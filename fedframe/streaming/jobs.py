@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fedframe.functions.vectors import WIDTH, is_clean_vector, vector_reason
 from fedframe.operators import pools
+from fedframe.operators.merge import centroid_average
 from fedframe.plans.boost_jobs import STUMP_QUORUM
 from fedframe.plans.tree_jobs import FOREST_QUORUM, vote_result
 from fedframe.session import new_run_dir, read_table
@@ -23,7 +24,10 @@ from fedframe.sources.updates import validate
 from fedframe.sources.uploads import accepted_forests, accepted_stumps
 from fedframe.streaming.sources import read_stream
 
-LINEAR_DIM = 8
+TREE_UPLOAD = ("update_seq long, client_id long, tree_id int, node_id long, feature_index int, "
+               "threshold double, prediction double, received_at timestamp")
+STUMP_UPLOAD = ("update_seq long, client_id long, round int, feature_index int, threshold double, "
+                "alpha double, received_at timestamp")
 
 
 def expected_lengths(spark: SparkSession, support_rows: int, width: int = WIDTH) -> DataFrame:
@@ -67,6 +71,21 @@ def fedavg_stream(spark: SparkSession, data_dir: str, run: str | None = None,
     n_support = read_table(spark, data_dir, "kernel_support").count()
     expected = expected_lengths(spark, n_support)
     updates = read_stream(spark, source or f"{data_dir}/model_updates.parquet")
+    return _merged_stream(spark, updates, expected, run)
+
+
+def kmeans_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                  source: str | None = None, width: int = WIDTH) -> DataFrame:
+    """Keep the merged k-means centroids current as centroid matrices stream in."""
+    run = run or new_run_dir(spark, "kmeans_stream")
+    updates = read_stream(spark, source or f"{data_dir}/model_updates.parquet")
+    updates = updates.where(F.lower(F.trim("model_id")) == "kmeans")
+    merged = _merged_stream(spark, updates, expected_lengths(spark, 0, width), run)
+    return centroid_average(merged, width)
+
+
+def _merged_stream(spark: SparkSession, updates: DataFrame, expected: DataFrame, run: str) -> DataFrame:
+    """Mean of every element of every family over the accepted updates of a stream."""
     normalized = (updates.dropDuplicates(["update_seq"])
                   .withColumn("model_id", F.lower(F.trim("model_id")))
                   .withColumn("dim", F.when(F.col("weights").isNotNull(), F.size("weights").cast("long"))))
@@ -121,11 +140,8 @@ def _pool_stream(spark, source, key, path, checkpoint, rescore):
 
 
 def _forest_scores(spark, pool_path, requests):
-    try:
-        nodes = spark.read.parquet(pool_path).drop("batch_id").dropDuplicates(
-            ["update_seq", "tree_id", "node_id"])
-    except Exception:
-        return None
+    nodes = spark.read.schema(TREE_UPLOAD).parquet(pool_path).drop("batch_id").dropDuplicates(
+        ["update_seq", "tree_id", "node_id"])
     pool = accepted_forests(nodes)
     if pool.select("update_seq").distinct().count() < FOREST_QUORUM:
         return None
@@ -133,10 +149,8 @@ def _forest_scores(spark, pool_path, requests):
 
 
 def _stump_scores(spark, pool_path, requests):
-    try:
-        stumps = spark.read.parquet(pool_path).drop("batch_id").dropDuplicates(["update_seq", "round"])
-    except Exception:
-        return None
+    stumps = spark.read.schema(STUMP_UPLOAD).parquet(pool_path).drop("batch_id").dropDuplicates(
+        ["update_seq", "round"])
     pool = accepted_stumps(stumps)
     if pool.count() < STUMP_QUORUM:
         return None
@@ -148,6 +162,8 @@ def ensemble_stream(spark: SparkSession, data_dir: str, run: str | None = None,
     """Grow both pools from upload streams and rescore requests after each batch."""
     run = run or new_run_dir(spark, "ensemble_stream")
     requests = clean_requests(spark, data_dir)
+    for pool, schema in (("forest_pool", TREE_UPLOAD), ("stump_pool", STUMP_UPLOAD)):  # a pool without uploads is empty
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{run}/{pool}/batch_id=-1")
 
     def rescore_forest(batch_id):
         s = _forest_scores(spark, f"{run}/forest_pool", requests)
