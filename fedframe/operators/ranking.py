@@ -50,16 +50,30 @@ def smallest_k(df: DataFrame, group: list[str], order: list[str], k: int,
             .filter(F.col(rank_col) < k))
 
 
+def key_ranges(df: DataFrame, key: str, width: int) -> F.Column:
+    """Number of the range that a row's ``key`` falls into.
+
+    Ranges are cut at quantiles of the keys present, about ``width`` rows each,
+    so keys with wide gaps between them fill as few ranges as dense ones.
+    """
+    parts = -(-df.count() // width)
+    if parts <= 1:
+        return F.lit(0)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = df.agg(F.percentile_approx(key, shares, 10 * parts)).first()[0]
+    return F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda c: c < F.col(key)))
+
+
 def running_totals(df: DataFrame, group: list[str], key: str, values: list[str],
                    width: int = RANGE_WIDTH) -> DataFrame:
     """Cumulative ``sum`` and non-null ``count`` of ``values`` within ``group``.
 
     Rows are ordered by the unique integer ``key``; each output column
     ``cum_<v>`` / ``cnt_<v>`` covers every row of the group with key at most
-    the row's own.  Computed in two levels, like :func:`rank_within`, so a
-    group with billions of rows never lands in one task.
+    the row's own.  Computed in two levels: ranges of keys are summed by their
+    own windows, and a small table of range sums gives each range its offset.
     """
-    ranged = df.withColumn("_range", F.expr(f"`{key}` div {width}"))
+    ranged = df.withColumn("_range", key_ranges(df, key, width))
     local_w = (Window.partitionBy(*group, "_range").orderBy(key)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged

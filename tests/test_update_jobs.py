@@ -1,5 +1,6 @@
 import pytest
 
+from fedframe.operators.ranking import key_ranges, running_totals
 from fedframe.plans import reference_sql as ref
 from fedframe.plans import update_jobs as uj
 from tests.compare import assert_same, duck
@@ -34,3 +35,12 @@ def test_distinct_contributors_close_to_exact(spark, sf001):
     assert got.keys() == want.keys()
     for k, n in want.items():
         assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_running_sums_over_sparse_keys_use_few_ranges(spark):
+    keys = [10 ** 17 + 7 ** 3 * k * k for k in range(500)]
+    rows = spark.createDataFrame([("a", k, float(i)) for i, k in enumerate(keys)], "g string, k long, v double")
+    ranges = {r[0] for r in rows.select(key_ranges(rows, "k", 100)).distinct().collect()}
+    assert len(ranges) == 5
+    got = {r.k: r.cum_v for r in running_totals(rows, ["g"], "k", ["v"], width=100).collect()}
+    assert got == {k: i * (i + 1) / 2 for i, k in enumerate(keys)}
