@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fedframe.session import new_run_dir, write_table
@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def linked_groups(keyed: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(keyed: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame | None = None,
+                  likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of the rows that share a key and pass ``verify``.
 
     ``keyed`` has the columns key and node; ``verify`` gets distinct pairs
@@ -56,7 +57,8 @@ def linked_groups(keyed: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     the smallest and the largest node of each of its keys, which joins a group
     of copies of any size by about as many comparisons as it has members.  Then
     only keys that still hold several components are opened, and only pairs
-    across components are compared.
+    across components are compared.  ``traits`` (node, trait) and ``likely`` can
+    rule out such pairs by a small column before they are listed.
     """
     run = new_run_dir(keyed.sparkSession, "links")
     ends = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
@@ -71,8 +73,11 @@ def linked_groups(keyed: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     split = (labelled.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
              .where("c < d").select("key"))
     inner = labelled.where("low < node and node < high").join(split, "key").select("key", "node", "component")
-    inner = write_table(inner, f"{run}/open")
-    other = inner.select("key", F.col("node").alias("other"), F.col("component").alias("foreign"))
-    across = (inner.join(other, "key").where("component < foreign")
+    inner = inner.withColumn("trait", F.lit(None)) if traits is None else inner.join(traits, "node")
+    inner = write_table(inner.withColumn("trait", F.col("trait").cast("array<long>")), f"{run}/open")
+    other = inner.select("key", F.col("node").alias("other"), F.col("component").alias("foreign"),
+                         F.col("trait").alias("other_trait"))
+    possible = F.lit(True) if likely is None else likely(F.col("trait"), F.col("other_trait"))
+    across = (inner.join(other, "key").where((F.col("component") < F.col("foreign")) & possible)
               .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     return connected_components(links.union(verify(across).select("a", "b")))

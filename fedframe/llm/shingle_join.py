@@ -6,16 +6,20 @@ probability J; a key joins the first shingles under ``ORDERS_PER_KEY`` orders,
 so only documents that pass all these filters together are compared.  A shared
 passage rarely comes first under every order, while a real pair agrees on at
 least one of the ``KEYS`` independent keys but for a chance of 3 in 10**8 at
-J = 0.75 (less above).  Every candidate is then compared exactly.
+J = 0.75 (less above).  Where many documents of a key are related but not close
+enough, a pair must also begin alike under enough of all orders together (a real
+pair fails that with a chance of a few in a million).  Every candidate is then
+compared exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedframe.llm.hashing import constants, mix, shingle_set, signed
@@ -27,6 +31,7 @@ KEYS = 32
 ORDERS = constants(ORDERS_PER_KEY * KEYS, 3)
 PLACES = constants(ORDERS_PER_KEY, 4)
 SHINGLES_AT_ONCE = 4096
+SKETCH_DEVIATIONS = 4.8
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -34,27 +39,54 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(signed(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)))[0])
 
 
-def order_keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys made of a set's first shingles under each group of orders."""
+def first_shingles(shingles: np.ndarray) -> np.ndarray:
+    """The first shingle of a set under each order."""
     first = np.full(len(ORDERS), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), SHINGLES_AT_ONCE):
         places = np.multiply.outer(ORDERS, shingles[at:at + SHINGLES_AT_ONCE])
         np.minimum(first, places.min(axis=1), out=first)
+    return first
+
+
+def order_keys(first: np.ndarray) -> np.ndarray:
+    """The keys made of the first shingles under each group of orders."""
     joined = (first.reshape(KEYS, ORDERS_PER_KEY) * PLACES).sum(axis=1, dtype=np.uint64)
     return signed(mix(joined + np.arange(KEYS, dtype=np.uint64)))
 
 
+def sketch(first: np.ndarray) -> np.ndarray:
+    """Four bits of the first shingle under each order, sixteen to a number."""
+    bits = (mix(first) & np.uint64(15)).astype(np.uint8)
+    return signed((bits[::2] | bits[1::2] << 4).view(np.uint64))
+
+
+def begin_alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches differ under no more orders than those of a linked pair may."""
+    differ = (1 - percent / 100) * 15 / 16
+    most = len(ORDERS) * differ + SKETCH_DEVIATIONS * math.sqrt(len(ORDERS) * differ * (1 - differ))
+    found = F.lit(0)
+    for k in range(len(ORDERS) // 16):
+        x = a[k].bitwiseXOR(b[k])
+        for step in (1, 2):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
+        found = found + F.bit_count(x.bitwiseAND(0x1111111111111111))
+    return found <= math.floor(most)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, keys = [], [], []
+        sizes, nodes, keys, sketches = [], [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             nodes.append(set_hash(shingles) if len(shingles) else None)
-            keys.append(order_keys(shingles) if len(shingles) else None)
+            first = first_shingles(shingles)
+            keys.append(order_keys(first) if len(shingles) else None)
+            sketches.append(sketch(first))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-             pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "keys"])
+             pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "node", "keys", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,10 +112,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spark = docs.sparkSession
     run = new_run_dir(spark, "near-duplicates")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    rows = write_table(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, keys array<long>"),
-                       f"{run}/signatures")
+    rows = write_table(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, keys array<long>, "
+                                        "sketch array<long>"), f"{run}/signatures")
     nodes = rows.where("node is not null")
-    named = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    named = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                                      F.first("sketch").alias("sketch"))
     keyed = nodes.select("node", F.explode("keys").alias("key")).distinct()
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -104,7 +137,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         both = F.size(F.array_intersect("s_a", "s_b"))
         return joined.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
-    groups = linked_groups(keyed, verify)
+    groups = linked_groups(keyed, verify, named.select("node", F.col("sketch").alias("trait")),
+                           lambda a, b: begin_alike(a, b, percent))
     placed = named.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (rows.select("doc_id", "n_shingles", "node")
