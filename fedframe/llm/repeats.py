@@ -139,8 +139,9 @@ def repeated_spans(texts: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     to_rank = (joints.join(rims, "rank", "left_semi").select("one.*")
                .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
     to_rank = write_table(to_rank, f"{run}/rims")
-    windows = write_table(join_small(texts, to_rank, "key").select("key", "text", "runs").mapInArrow(
-        _windows(size), "rank long, key long, first long"), f"{run}/windows")
+    # Ranked twice, once to count and once to look up: that takes less than to store all windows.
+    windows = join_small(texts, to_rank, "key").select("key", "text", "runs").mapInArrow(
+        _windows(size), "rank long, key long, first long")
     again = windows.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     single = windows.join(again, "rank").select("key", "first", (F.col("first") + size).alias("end"))
     return whole.union(single)
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = docs.select(F.xxhash64(F.col(doc_id), raw).alias("key"), F.col(doc_id).alias("doc_id"), raw.alias("text"))
-    spans = (repeated_spans(texts.select("key", "text"), size).distinct()
+    spans = (repeated_spans(texts.select("key", "text"), size)
              .groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
     spans = write_table(spans, new_run_dir(docs.sparkSession, "repeated-spans"))
     id_type = docs.schema[doc_id].dataType.simpleString()
