@@ -97,6 +97,20 @@ def _windows(size: int):
     return rank
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's overlapping and touching ranges as one."""
+    for batch in batches:
+        rows = []
+        for spans in batch.column(1).to_pylist():
+            low, high = np.array(sorted((s["first"], s["end"]) for s in spans)).T
+            reach = np.maximum.accumulate(high)
+            apart = np.flatnonzero(low[1:] > reach[:-1]) + 1
+            rows.append([{"first": a, "end": b} for a, b in zip(low[[0, *apart]].tolist(),
+                                                                reach[[*(apart - 1), -1]].tolist())])
+        kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["key", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its spans, and how much was removed."""
     for batch in batches:
@@ -161,7 +175,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = docs.select(F.xxhash64(F.col(doc_id), raw).alias("key"), F.col(doc_id).alias("doc_id"), raw.alias("text"))
     spans = (repeated_spans(texts.select("key", "text"), size)
-             .groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+             .groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+             .mapInArrow(_joined, "key long, spans array<struct<first:long,end:long>>"))
     spans = write_table(spans, new_run_dir(docs.sparkSession, "repeated-spans"))
     id_type = docs.schema[doc_id].dataType.simpleString()
     return (join_small(texts, spans, "key", "left").select("doc_id", "text", "spans")
