@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedframe.llm.decontamination import find_leaks
-from fedframe.llm.line_dedup import drop_repeated_lines
+from fedframe.llm.line_dedup import drop_repeated_lines, has_long_line, has_words
 from fedframe.llm.packing import pack_documents
 from fedframe.llm.quality import MAX_TRAINING_ROWS, fit_rules, score_quality
 from fedframe.llm.shingle_join import near_duplicate_groups
@@ -30,14 +30,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_lines_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that occurred before; those left without any text go.
+    """Documents without lines that occurred before; those of which only scraps are left go.
 
-    Documents that were empty from the start stay.
+    A scrap has no words, or it is the smaller part of a document that lost all
+    its long lines: the title of a copy, say.  Short lines that are most of their
+    document are text of its own and stay, as do documents that lost no line.
     """
-    cleaned = drop_repeated_lines(docs)
-    emptied = (F.col("n_removed_lines") > 0) & (F.trim("text") == "")
+    before = {"_length": F.length("text"), "_long": has_long_line(F.col("text"))}
+    cleaned = drop_repeated_lines(docs.withColumns(before))
+    remains = F.col("_long") & ~has_long_line(F.col("text")) & (2 * F.length("text") < F.col("_length"))
+    scrap = (F.col("n_removed_lines") > 0) & (~has_words(F.col("text")) | remains)
     length = F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.where(F.coalesce(~emptied, F.lit(True))).withColumn("n_chars", length).select(docs.columns)
+    return cleaned.where(F.coalesce(~scrap, F.lit(True))).withColumn("n_chars", length).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

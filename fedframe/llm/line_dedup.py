@@ -33,6 +33,21 @@ LANE_WORDS = 255
 LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).copy().view(np.uint64).ravel()
 
 
+#: For regular expressions: a word, and what can stand between two words of a line.
+WORD = r"[^\x00-/:-@\[-`{-\x7F]++"
+GAP = r"[\x00-\x09\x0B-/:-@\[-`{-\x7F]++"
+
+
+def has_words(text: Column) -> Column:
+    """Whether a text has more than white space and signs."""
+    return text.rlike(WORD)
+
+
+def has_long_line(text: Column) -> Column:
+    """Whether any line of a text has ``LEAST_WORDS`` words."""
+    return text.rlike(f"{WORD}(?:{GAP}{WORD}){{{LEAST_WORDS - 1}}}")
+
+
 def simhashes(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """SimHash of each line: a bit is set if it is set in most of the line's word hashes.
 

@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_lines_once
 from fedframe.llm.decontamination import find_leaks
 from fedframe.llm.hashing import SEGMENT_BYTES, shingle_set
 from fedframe.llm.line_dedup import drop_repeated_lines
@@ -113,6 +114,17 @@ def test_repeated_lines_stay_once(spark):
     assert all(r.simhash == "kept" for r in got.values())
 
 
+def test_copies_leave_no_scraps(spark):
+    rng = random.Random(6)
+    first, second = sentence(rng, 30), sentence(rng, 40)
+    own = "\n".join(sentence(rng, 3) for _ in range(40))
+    rows = [(1, f"A title\n\n{first}\n\n{second}"), (2, f"A title\n\n{first}\n\n{second}"),
+            (3, f"Read more\n{second}\n---"), (4, f"{own}\n{first}"), (5, ""), (6, None), (7, "Just a title")]
+    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in keep_lines_once(spark, docs, "").collect()}
+    assert got == {i: own if i == 4 else text for i, text in rows if i not in (2, 3)}
+
+
 def test_leaks_are_found_in_long_documents_only_where_they_are(spark):
     rng = random.Random(4)
     items = [(i, sentence(rng, 15 + 4 * i)) for i in range(12)] + [(98, None), (99, ""), (None, "no id")]
