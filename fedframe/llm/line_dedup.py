@@ -1,17 +1,17 @@
 """Removal of lines that occur again, also with small edits.
 
-A line is the sequence of its words, without case and punctuation.  Its SimHash
-has 64 bits, most of which survive a small edit.  The bits are cut into blocks;
-if few bits differ, some ``BLOCKS_AGREEING`` of the ``BLOCKS`` blocks are
-untouched (pigeonhole), and the line meets its twin under the key made of them.
-Lines that meet are compared by their edit distance in words.  Of every group of
-linked lines the first occurrence stays.
+A line is the sequence of its words, without case and punctuation.  An edited
+word changes at most three of the runs of three words in a line.  So if ``e``
+words differ, the ``3 e + 1`` smallest run hashes of two lines have one in
+common, and the lines meet under it.  ``MOST_KEYS`` hashes make this sure for
+lines of up to 26 words; longer lines that are just similar enough miss each
+other about once in 10,000 times.  Lines that meet are compared by their edit
+distance in words.  Of every group of linked lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,20 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedframe.llm.hashing import BASE, SIGNS, lower_case, mix, segments, signed, words_of
+from fedframe.llm.hashing import BASE, PLACE_VALUES, SIGNS, lower_case, mix, segments, signed, words_of
 from fedframe.llm.linking import linked_groups
 from fedframe.session import join_small, new_run_dir, read_table, write_table
 
-BLOCKS = 5
-BLOCKS_AGREEING = 2
-BLOCK_BITS = -(-64 // BLOCKS)
 LEAST_WORDS = 5
 EDIT_SIMILARITY = 0.85
-LANE_WORDS = 255
-#: For each byte value its eight bits, each as a byte of a 64-bit number.
-LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).copy().view(np.uint64).ravel()
-
-
+RUN_WORDS = 3
+MOST_KEYS = 10
+CHUNK_WORDS = 1 << 20
+CHUNK_LINES = 1 << 20
+LINES = "doc_id long, key long, line_no long, line long, traits array<long>, keys array<int>"
 #: For regular expressions: a word, and what can stand between two words of a line.
 WORD = r"[^\x00-/:-@\[-`{-\x7F]++"
 GAP = r"[\x00-\x09\x0B-/:-@\[-`{-\x7F]++"
@@ -48,20 +45,44 @@ def has_long_line(text: Column) -> Column:
     return text.rlike(f"{WORD}(?:{GAP}{WORD}){{{LEAST_WORDS - 1}}}")
 
 
-def simhashes(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """SimHash of each line: a bit is set if it is set in most of the line's word hashes.
+def edits_allowed(longest: np.ndarray) -> np.ndarray:
+    """How many words may differ if the longer line has so many words."""
+    return np.floor(longest * (1 - EDIT_SIMILARITY)).astype(np.int64)
+
+
+def run_keys(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest hashes of each line's runs of words, and how many each line has.
 
-    Eight bits are summed at once in the bytes of one number, over runs of so few
-    words that no byte overflows.
+    Lines too short to have an edited twin have none.  At most ``CHUNK_LINES`` lines.
     """
-    place = np.arange(len(words)) - np.repeat(first, sizes)
-    runs = np.flatnonzero(place % LANE_WORDS == 0)
-    line_of_run = np.searchsorted(runs, first)
-    octets = words.view(np.uint8).reshape(-1, 8)
-    counts = [np.add.reduceat(np.add.reduceat(LANES[octets[:, k]], runs).view(np.uint8).reshape(-1, 8)
-                              .astype(np.int64), line_of_run, axis=0) for k in range(8)]
-    bits = 2 * np.concatenate(counts, axis=1) > sizes[:, None]
-    return np.packbits(bits, axis=1).view(np.uint64).ravel()
+    most = np.minimum(RUN_WORDS * edits_allowed(np.floor(sizes / EDIT_SIMILARITY)) + 1, MOST_KEYS)
+    most[edits_allowed(np.floor(sizes / EDIT_SIMILARITY)) == 0] = 0
+    words, lines = words[np.repeat(most > 0, sizes)], np.repeat(np.arange(len(sizes)), sizes * (most > 0))
+    n = max(0, len(words) - RUN_WORDS + 1)
+    runs = np.zeros(n, np.uint64)
+    for k in range(RUN_WORDS):
+        runs += words[k:k + n] * PLACE_VALUES[k]
+    whole = lines[:n] == lines[len(lines) - n:]
+    runs = np.unique((lines[:n][whole].astype(np.uint64) << np.uint64(32)) | (mix(runs[whole]) >> np.uint64(32)))
+    lines = (runs >> np.uint64(32)).astype(np.int64)
+    runs = runs[np.arange(len(runs)) - np.searchsorted(lines, lines) < most[lines]]
+    return runs.astype(np.uint32).view(np.int32), np.bincount((runs >> np.uint64(32)).astype(np.int64),
+                                                              minlength=len(sizes))
+
+
+def word_parities(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """128 bits for each line, of which every word flips one; an edited word changes at most two."""
+    bit = np.uint64(1) << (words & np.uint64(63))
+    upper = (words >> np.uint64(6)) & np.uint64(1)
+    return np.stack([np.bitwise_xor.reduceat(bit * (upper ^ np.uint64(1)), first),
+                     np.bitwise_xor.reduceat(bit * upper, first)], axis=1)
+
+
+def may_be_near(x: Column, y: Column) -> Column:
+    """False only for traits of lines that differ in more words than allowed."""
+    few = F.floor(F.greatest(x[0], y[0]) * (1 - EDIT_SIMILARITY))
+    flips = F.bit_count(x[1].bitwiseXOR(y[1])) + F.bit_count(x[2].bitwiseXOR(y[2]))
+    return (F.abs(x[0] - y[0]) <= few) & (flips <= 2 * few)
 
 
 def words_by_line(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -84,43 +105,54 @@ def line_hashes(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.n
     return mix(np.add.reduceat(mix(words + place * BASE), first) + sizes.astype(np.uint64))
 
 
-def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _lines(batch: pa.RecordBatch, held: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The long enough lines of some rows of a batch; ``held`` has row, words and words in each line."""
+    words, all_sizes = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
+    all_rows = np.repeat([h[0] for h in held], [len(h[2]) for h in held])
+    all_numbers = np.concatenate([np.arange(len(h[2])) for h in held])
+    filled = np.flatnonzero(all_sizes >= LEAST_WORDS)
+    words = words[np.repeat(all_sizes >= LEAST_WORDS, all_sizes)]
+    ends = np.concatenate([[0], np.cumsum(all_sizes[filled])])
+    for at in range(0, len(filled), CHUNK_LINES):
+        chosen = filled[at:at + CHUNK_LINES]
+        part, sizes = words[ends[at]:ends[at + len(chosen)]], all_sizes[chosen]
+        first = np.cumsum(sizes) - sizes
+        keys, n_keys = run_keys(part, sizes)
+        traits = np.concatenate([sizes[:, None], signed(word_parities(part, first))], axis=1)
+        rows = pa.array(all_rows[chosen])
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"].take(rows), batch["key"].take(rows), pa.array(all_numbers[chosen]),
+            pa.array(signed(line_hashes(part, first, sizes))),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * 3, pa.int32()), pa.array(traits.ravel())),
+            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_keys)]), pa.int32()), pa.array(keys)),
+        ], ["doc_id", "key", "line_no", "line", "traits", "keys"])
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, doc_id, text in zip(batch["key"], batch["doc_id"], batch["text"]):
-            words, sizes = words_by_line(text)
-            numbers = np.flatnonzero(sizes >= LEAST_WORDS)
-            if len(numbers):
-                words, sizes = words[np.repeat(sizes >= LEAST_WORDS, sizes)], sizes[numbers]
-                first = np.cumsum(sizes) - sizes
-                yield pd.DataFrame({"doc_id": doc_id, "key": key, "line_no": numbers,
-                                    "line": signed(line_hashes(words, first, sizes)),
-                                    "simhash": signed(simhashes(words, first, sizes))})
-
-
-def block_keys(simhash: Column) -> Column:
-    """One key for every choice of ``BLOCKS_AGREEING`` blocks of a SimHash."""
-    blocks = [F.shiftrightunsigned(simhash, b * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) for b in range(BLOCKS)]
-    keys = []
-    for number, chosen in enumerate(combinations(blocks, BLOCKS_AGREEING)):
-        key = F.lit(number).cast("long")
-        for block in chosen:
-            key = F.shiftleft(key, BLOCK_BITS).bitwiseOR(block)
-        keys.append(key)
-    return F.array(*keys)
+        held, n_words = [], 0
+        for row, text in enumerate(batch["text"]):
+            held.append((row, *words_by_line(text.as_py())))
+            n_words += len(held[-1][1])
+            if n_words >= CHUNK_WORDS:
+                yield from _lines(batch, held)
+                held, n_words = [], 0
+        if held:
+            yield from _lines(batch, held)
 
 
 def _spelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each wanted line with one character for each of its words."""
     for batch in batches:
-        rows = []
+        hashes, spelled = [], []
         for text, numbers in zip(batch["text"], batch["numbers"]):
             lines = text.split("\n")
-            for number in numbers:
-                words, size = words_by_line(lines[number])
-                at = np.zeros(1, np.int64)
-                letters = (words % np.uint64(0xD000)).astype("<u2") + np.uint16(0x100)
-                rows.append((int(signed(line_hashes(words, at, size))[0]), letters.tobytes().decode("utf-16-le")))
-        yield pd.DataFrame(rows, columns=["line", "spelled"])
+            words, sizes = words_by_line("\n".join(lines[number] for number in numbers))
+            ends = np.cumsum(sizes)
+            hashes.append(signed(line_hashes(words, ends - sizes, sizes)))
+            letters = ((words % np.uint64(0xD000)).astype("<u2") + np.uint16(0x100)).tobytes().decode("utf-16-le")
+            spelled += [letters[end - size:end] for end, size in zip(ends, sizes)]
+        yield pd.DataFrame({"line": np.concatenate([np.zeros(0, np.int64), *hashes]), "spelled": spelled})
 
 
 def repeated_lines(texts: DataFrame) -> DataFrame:
@@ -131,15 +163,19 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     run = new_run_dir(spark, "lines")
-    lines = write_table(texts.select("key", "doc_id", "text").mapInPandas(
-        _measured, "doc_id long, key long, line_no long, line long, simhash long"), f"{run}/lines")
+    lines = write_table(texts.select("key", "doc_id", "text").mapInArrow(
+        _measured, LINES), f"{run}/lines")
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "line_no")
-    kinds = write_table(lines.groupBy("line").agg(F.count("*").alias("n"), F.first("simhash").alias("simhash"),
-                                                  F.min(place).alias("place")), f"{run}/kinds")
+    kinds = write_table(lines.groupBy("line").agg(
+        F.count("*").alias("n"), F.first("traits").alias("traits"), F.first("keys").alias("keys"),
+        F.min(place).alias("place")), f"{run}/kinds")
+    traits = kinds.where(F.size("keys") > 0).select(F.col("line").alias("node"), F.col("traits").alias("trait"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """Pairs of lines of which few words differ."""
         part = new_run_dir(spark, "line-pairs")
+        pairs = (pairs.join(traits.toDF("a", "x"), "a").join(traits.toDF("b", "y"), "b")
+                 .where(may_be_near(F.col("x"), F.col("y"))).select("a", "b"))
         pairs = write_table(pairs, f"{part}/pairs")
         involved = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
         wanted = (kinds.join(involved, "line", "left_semi").select("place.key", "place.line_no")
@@ -149,13 +185,11 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
                               f"{part}/spelled")
         both = (pairs.join(spelled.select(F.col("line").alias("a"), F.col("spelled").alias("x")), "a")
                 .join(spelled.select(F.col("line").alias("b"), F.col("spelled").alias("y")), "b"))
-        longest = F.greatest(F.length("x"), F.length("y"))
-        few = F.floor(longest * (1 - EDIT_SIMILARITY)).cast("int")
-        return both.where(F.abs(F.length("x") - F.length("y")) <= few).where(
-            F.levenshtein("x", "y") <= few).select("a", "b")
+        few = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - EDIT_SIMILARITY)).cast("int")
+        return both.withColumn("few", few).where("levenshtein(x, y, few) >= 0").select("a", "b")
 
-    keyed = kinds.select(F.col("line").alias("node"), F.explode(block_keys(F.col("simhash"))).alias("key"))
-    linked = linked_groups(keyed, verify)
+    keyed = kinds.select(F.col("line").alias("node"), F.explode("keys").alias("key"))
+    linked = linked_groups(keyed, verify, traits, may_be_near)
     grouped = (kinds.join(linked.withColumnRenamed("node", "line"), "line", "left")
                .where("n > 1 or component is not null")
                .select("line", "place", F.coalesce("component", "line").alias("group")))

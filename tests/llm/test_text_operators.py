@@ -111,9 +111,42 @@ def test_repeated_lines_stay_once(spark):
     got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert got[1].text == rows[0][1] and got[2].text == "short line\nend" and got[6].text == ""
     assert got[4].text is None and got[5].text == "" and got[2].n_removed_lines == 1
+    assert "Edited" not in got[3].text and got[3].n_removed_lines == 1
     assert all(r.simhash == "kept" for r in got.values())
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edited_lines_match_brute_force(spark):
+    rng = random.Random(8)
+    lines = []
+    for n in [*range(6, 30), *range(30, 101, 5)]:
+        words = sentence(rng, n).split()
+        lines.append(words)
+        for more in (0, 0, 0, 1):
+            twin = list(words)
+            for at in rng.sample(range(n), int(n * 0.15 + 1e-9) + more):
+                twin[at] = sentence(rng, 1) + "x"
+            lines.append(twin)
+        lines.append(words[:n // 2] + ["added"] + words[n // 2:])
+
+    def near(i, j):
+        a, b = lines[i], lines[j]
+        few = int(max(len(a), len(b)) * 0.15 + 1e-9)
+        return len(set(a) & set(b)) > 2 and abs(len(a) - len(b)) <= few and edit_distance(a, b) <= few
+    groups = components(range(len(lines)), near)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    gone = {r.doc_id for r in drop_repeated_lines(docs).where("n_removed_lines > 0").collect()}
+    assert gone == {i for i in range(len(lines)) if groups[i] != i} and len(gone) > 100
+
+
 def test_copies_leave_no_scraps(spark):
     rng = random.Random(6)
     first, second = sentence(rng, 30), sentence(rng, 40)
