@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedframe.llm.hashing import BASE, PLACE_VALUES, SIGNS, lower_case, mix, segments, signed, words_of
+from fedframe.llm.hashing import (BASE, PLACE_VALUES, SIGNS, SpanHasher, lower_case, mix, segments, signed,
+                                  words_of)
 from fedframe.llm.linking import linked_groups
 from fedframe.session import join_small, new_run_dir, read_table, write_table
 
+#: Words of a line that is more than a title or a link.
 LEAST_WORDS = 5
 EDIT_SIMILARITY = 0.85
 RUN_WORDS = 3
@@ -30,9 +32,11 @@ MOST_KEYS = 10
 CHUNK_WORDS = 1 << 20
 CHUNK_LINES = 1 << 20
 LINES = "doc_id long, key long, line_no long, line long, traits array<long>, keys array<int>"
-#: For regular expressions: a word, and what can stand between two words of a line.
-WORD = r"[^\x00-/:-@\[-`{-\x7F]++"
-GAP = r"[\x00-\x09\x0B-/:-@\[-`{-\x7F]++"
+#: For regular expressions: characters of scripts without spaces, a word, and what can stand between two words.
+ALONE = r"\u0E00-\u0EFF\u1000-\u107F\u1780-\u17FF\u3040-\u9FFF"
+MARKS = r"\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20"
+WORD = rf"(?:[{ALONE}]|[^\x00-/:-@\[-`{{-\x7F{ALONE}{MARKS}]++)"
+GAP = rf"[\x00-\x09\x0B-/:-@\[-`{{-\x7F{MARKS}]*+"
 
 
 def has_words(text: Column) -> Column:
@@ -85,12 +89,43 @@ def may_be_near(x: Column, y: Column) -> Column:
     return (F.abs(x[0] - y[0]) <= few) & (flips <= 2 * few)
 
 
+def line_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first positions of the words in lower-case UTF-8, in order.
+
+    In scripts without spaces every character counts as a word.
+    """
+    at = np.flatnonzero((data >= 0xE0) & (data < 0xF0))
+    at = at[at + 2 < len(data)]
+    lead, middle, last = (data[at + k].astype(np.int64) for k in range(3))
+    code = ((lead & 15) << 12) | ((middle & 63) << 6) | (last & 63)
+
+    def within(*spans: tuple[int, int]) -> np.ndarray:
+        return at[np.any([(code >= low) & (code <= high) for low, high in spans], axis=0)]
+    alone = within((0x0E00, 0x0EFF), (0x1000, 0x107F), (0x1780, 0x17FF), (0x3040, 0x9FFF))
+    marks = within((0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))
+    if not len(alone) and not len(marks):
+        return words_of(data, SIGNS)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~SIGNS[data]
+    for k in range(1, 4):
+        inside[marks + k] = False
+    begins = inside[1:-1] & ~inside[:-2]
+    begins[alone] = True
+    after = alone[alone + 3 < len(data)] + 3
+    begins[after] = inside[after + 1]
+    starts, stops = np.flatnonzero(begins), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts
+    ends = np.minimum(stops[np.searchsorted(stops, starts, side="right")], np.append(starts[1:], len(data)))
+    return SpanHasher(data)(starts, ends), starts
+
+
 def words_by_line(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of a text in order, and the number of words in each line."""
     data = lower_case(text.encode("utf-8", "replace"))
     at, words, places = 0, [], []
     for part in segments(data, SIGNS):
-        found, starts = words_of(part, SIGNS)
+        found, starts = line_words(part)
         words.append(found)
         places.append(starts + at)
         at += len(part)
@@ -106,12 +141,11 @@ def line_hashes(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 def _lines(batch: pa.RecordBatch, held: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """The long enough lines of some rows of a batch; ``held`` has row, words and words in each line."""
+    """The lines with words of some rows of a batch; ``held`` has row, words and words in each line."""
     words, all_sizes = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
     all_rows = np.repeat([h[0] for h in held], [len(h[2]) for h in held])
     all_numbers = np.concatenate([np.arange(len(h[2])) for h in held])
-    filled = np.flatnonzero(all_sizes >= LEAST_WORDS)
-    words = words[np.repeat(all_sizes >= LEAST_WORDS, all_sizes)]
+    filled = np.flatnonzero(all_sizes)
     ends = np.concatenate([[0], np.cumsum(all_sizes[filled])])
     for at in range(0, len(filled), CHUNK_LINES):
         chosen = filled[at:at + CHUNK_LINES]
@@ -202,7 +236,8 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number in ``n_removed_lines``.
 
-    Lines of fewer than ``LEAST_WORDS`` words say too little and always stay.
+    Lines too short for small edits go if they have the same words as an earlier
+    one; lines without any word always stay.
     Repeated rows (same id and text) count as one document and keep the same
     lines.  Null texts stay null.  All other columns are kept.
     """

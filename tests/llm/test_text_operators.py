@@ -109,12 +109,21 @@ def test_repeated_lines_stay_once(spark):
             (3, edited(rng, line, 1) + "\n" + sentence(rng, 30)), (4, None), (5, ""), (6, f"{other}\n{other}")]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, simhash string")
     got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
-    assert got[1].text == rows[0][1] and got[2].text == "short line\nend" and got[6].text == ""
-    assert got[4].text is None and got[5].text == "" and got[2].n_removed_lines == 1
+    assert got[1].text == rows[0][1] and got[2].text == "end" and got[6].text == ""
+    assert got[4].text is None and got[5].text == "" and got[2].n_removed_lines == 2
     assert "Edited" not in got[3].text and got[3].n_removed_lines == 1
     assert all(r.simhash == "kept" for r in got.values())
 
 
+def test_short_lines_and_lines_without_spaces_stay_once(spark):
+    long = "この文章は何度も現れる長い行であり、空白を一つも含まない。"
+    rows = [(1, f"Read more\n\n---\n{long}\n第一章"), (2, f"read more!\n\n---\nread less\n第一章\n第二章"),
+            (3, long.replace("長", "短") + "\nไทย"), (4, "ไทย\n" + long[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: rows[0][1], 2: "\n---\nread less\n第二章", 3: "ไทย", 4: long[::-1]}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
