@@ -90,6 +90,9 @@ def _lit_vector(v):
 def score_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests with the merged linreg, logreg and linear SVM models."""
     m = merged_vectors(spark, data_dir, ["linreg", "logreg", "lsvm"])
+    for family, weights in m.items():
+        if weights and len(weights) != WIDTH:
+            raise ValueError(f"the merged {family} model has {len(weights)} weights, requests have {WIDTH} features")
     req = clean_requests(spark, data_dir)
     none = F.lit(None).cast("double")
 
@@ -117,6 +120,8 @@ def score_kmeans(spark: SparkSession, data_dir: str, width: int = WIDTH) -> Data
     if not m:
         return req.limit(0).select("request_id", F.lit(0).alias("cluster_id"),
                                    F.lit(0.0).alias("sq_distance"))
+    if len(m) % width:
+        raise ValueError(f"the merged kmeans model has {len(m)} elements, not a multiple of {width} features")
     k = len(m) // width
     cents = [_lit_vector(m[c * width:(c + 1) * width]) for c in range(k)]
     dists = [sqdist("features", c, width) for c in cents]

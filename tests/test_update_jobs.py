@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fedframe.operators.ranking import key_ranges, running_totals
+from fedframe.plans import kernel_jobs as kj
 from fedframe.plans import reference_sql as ref
 from fedframe.plans import update_jobs as uj
 from tests.compare import assert_same, duck
@@ -44,3 +46,16 @@ def test_running_sums_over_sparse_keys_use_few_ranges(spark):
     assert len(ranges) == 5
     got = {r.k: r.cum_v for r in running_totals(rows, ["g"], "k", ["v"], width=100).collect()}
     assert got == {k: i * (i + 1) / 2 for i, k in enumerate(keys)}
+
+
+@pytest.mark.parametrize("job,family", [
+    (uj.score_linear_model, "logreg"), (uj.score_kmeans, "kmeans"), (kj.kernel_score, "kernel_svm"),
+    (kj.kernel_hinge_loss, "kernel_svm"), (kj.score_kernel_model, "kernel_svm")])
+def test_models_of_another_length_are_not_cut(spark, sf001, tmp_path, job, family):
+    for name in ("site_samples", "kernel_support", "score_requests"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    one_more = {"weights": F.concat("weights", F.array(F.lit(0.5))), "declared_len": F.col("declared_len") + 1}
+    updates = spark.read.parquet(f"{sf001}/model_updates.parquet").where("declared_len < 1000")
+    updates.withColumns(one_more).write.parquet(f"{tmp_path}/model_updates.parquet")
+    with pytest.raises(ValueError, match=f"merged (linreg|{family}) model has"):
+        job(spark, str(tmp_path))
