@@ -47,8 +47,13 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of every group of near-duplicates, the document with the smallest id.
 
-    Rows without an id cannot be named and stay.
+    Rows with the same id and text are one document.  Rows without an id cannot
+    be named and stay.
     """
+    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = write_table(again, new_run_dir(spark, "repeated-ids"))
+    once = join_small(docs, again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    docs = join_small(docs, again, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
     others = write_table(others, new_run_dir(spark, "near-duplicate-ids"))

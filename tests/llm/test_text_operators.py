@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_lines_once
+from corpus_pipeline import keep_lines_once, keep_one_of_near_duplicates
 from fedframe.llm.decontamination import find_leaks
 from fedframe.llm.hashing import SEGMENT_BYTES, shingle_set
 from fedframe.llm.line_dedup import drop_repeated_lines
@@ -167,6 +167,14 @@ def test_copies_leave_no_scraps(spark):
     assert got == {i: own if i == 4 else text for i, text in rows if i not in (2, 3)}
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    rng = random.Random(9)
+    text, other = sentence(rng, 50), sentence(rng, 50)
+    rows = [(1, text), (1, text), (2, text), (3, other), (3, other), (4, None), (4, None), (None, other), (None, other)]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == {(1, text): 1, (3, other): 1, (4, None): 1, (None, other): 2}
+
+
 def test_leaks_are_found_in_long_documents_only_where_they_are(spark):
     rng = random.Random(4)
     items = [(i, sentence(rng, 15 + 4 * i)) for i in range(12)] + [(98, None), (99, ""), (None, "no id")]
