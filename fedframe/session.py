@@ -57,6 +57,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         df.sparkSession.read.parquet(path)
 
 
+class Versions:
+    """Successive versions of one table, in a folder that is made for them.
+
+    A version is removed once the next one is written, so an iteration takes
+    the disk of two versions however many steps it has.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = new_run_dir(spark, job)
+        self._written = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next version and return it read back."""
+        table = write_table(df, f"{self._folder}/{self._written}")
+        if self._written:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._written - 1}")
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._written += 1
+        return table
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a data folder (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
