@@ -24,13 +24,21 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def kernel_values(support: np.ndarray, x: np.ndarray, gamma: float) -> np.ndarray:
+    """K(sᵢ, xⱼ) = exp(−γ‖sᵢ − xⱼ‖²), summed feature by feature."""
+    sq = np.zeros((len(support), len(x)))
+    for f in range(x.shape[1]):
+        difference = support[:, f, None] - x[None, :, f]
+        sq += difference * difference
+    return np.exp(-gamma * sq)
+
+
+def matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    return np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, width))
+
+
 def _kernel_block(features: pd.Series, batch_x: np.ndarray, gamma: float) -> np.ndarray:
-    s = np.stack(features.to_numpy()) if len(features) else np.zeros((0, batch_x.shape[1]))
-    sq = (s * s).sum(1)[:, None] + (batch_x * batch_x).sum(1)[None, :] - 2.0 * s @ batch_x.T
-    diff = s[:, None, :] - batch_x[None, :, :] if s.shape[0] * batch_x.size <= 5_000_000 else None
-    if diff is not None:
-        sq = (diff * diff).sum(-1)
-    return np.exp(-gamma * np.maximum(sq, 0.0))
+    return kernel_values(matrix(features, batch_x.shape[1]), batch_x, gamma)
 
 
 def gram_sums(support: DataFrame, batch_x: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:

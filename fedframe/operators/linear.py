@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fedframe.functions.seeded import normal_weight, uniform_weight
 from fedframe.functions.vectors import WIDTH, dot, sigmoid
+from fedframe.operators.blocks import in_blocks, pair_with_blocks
 from fedframe.session import join_small
 
 ETA = 0.01
@@ -39,8 +40,7 @@ def init_weights_long(clients: DataFrame, support: DataFrame, width: int = WIDTH
                           ("lsvm", normal_weight)):
         parts.append(idx.select("client_id", F.lit(model_id).alias("model_id"), "idx",
                                 gen("client_id", "idx", seed=seed).alias("weight")))
-    kernel_idx = clients.join(F.broadcast(support.select(F.col("support_idx").alias("idx"))),
-                              how="cross")
+    kernel_idx = pair_with_blocks(clients, in_blocks(support.select(F.col("support_idx").alias("idx")), "idx"))
     parts.append(kernel_idx.select("client_id", F.lit("kernel_svm").alias("model_id"), "idx",
                                    normal_weight("client_id", "idx", seed=seed).alias("weight")))
     out = parts[0]

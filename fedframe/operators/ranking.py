@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fedframe.session import join_small
+
 RANGE_WIDTH = 1 << 20
 
 
@@ -99,52 +101,48 @@ def running_totals(df: DataFrame, group: list[str], key: str, values: list[str],
     return out.drop("_range", *[f"_os_{v}" for v in values], *[f"_oc_{v}" for v in values])
 
 
-LARGE_GROUP = 1 << 20
-RANGES = 4096
+def value_ranges(rows: DataFrame, width: int, range_rows: int = RANGE_WIDTH) -> tuple[DataFrame, bool]:
+    """Add ``ranges``: per feature, the number of the value range that the row lies in.
+
+    The order of a client's values is cut once, at about every ``range_rows``
+    rows, for all sums that follow; a smaller client has one range.  The second
+    result says whether any client has several.
+    """
+    sizes = rows.groupBy("client_id").agg(F.count(F.lit(1)).alias("_n"))
+    parts = -(-(sizes.agg(F.max("_n")).first()[0] or 0) // range_rows)
+    if parts <= 1:
+        return rows.withColumn("ranges", F.array_repeat(F.lit(0), width)), False
+    large = join_small(rows, sizes.where(F.col("_n") > range_rows), "client_id", "left_semi")
+    shares = [i / parts for i in range(1, parts)]
+    cuts = large.groupBy("client_id").agg(F.array(*[
+        F.percentile_approx(F.col("features")[j], shares, 10 * parts) for j in range(width)]).alias("_cuts"))
+
+    def number(j):
+        return F.size(F.filter(F.col("_cuts")[j], lambda cut: cut < F.col("features")[j]))
+
+    numbers = F.array(*[F.when(F.col("_cuts").isNull(), 0).otherwise(number(j)) for j in range(width)])
+    return join_small(rows, cuts, "client_id", "left").withColumn("ranges", numbers).drop("_cuts"), True
 
 
-def sorted_prefix_sums(df: DataFrame, group: list[str], order: str, values: list[str],
-                       large: int = LARGE_GROUP, ranges: int = RANGES,
-                       accuracy: int = 100_000) -> DataFrame:
-    """Running sums of ``values`` over rows ordered by ``order`` within ``group``.
+def prefix_sums(df: DataFrame, group: list[str], order: str, values: list[str], ranged: bool) -> DataFrame:
+    """Running sums of ``values`` in the order of ``order`` (unique) within ``group``.
 
-    Adds ``cum_<v>`` (rows with order at most this row's; ``order`` must be
-    unique within the group) and ``tot_<v>`` (the whole group).  Groups of
-    at most ``large`` rows use one window each.  Larger groups are cut into
-    ``ranges`` ranges at approximate quantiles of ``order``; each range
-    has its own window and is offset by the sums of the ranges below it, so
-    no task holds a whole large group.
+    Adds ``cum_<v>`` (rows up to this one) and ``tot_<v>`` (the whole group).  Each
+    value of the column ``range`` has a window of its own; with ``ranged``, groups may have
+    several, which start from the sums of those below them.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_gn"))
-    flagged = df.join(sizes, group)
-    small = flagged.filter(F.col("_gn") <= large).drop("_gn")
-    big = flagged.filter(F.col("_gn") > large).drop("_gn")
-
-    upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    whole = Window.partitionBy(*group)
-    small_out = small
-    for v in values:
-        small_out = (small_out.withColumn(f"cum_{v}", F.sum(v).over(upto))
-                     .withColumn(f"tot_{v}", F.sum(v).over(whole)))
-
-    pcts = [i / ranges for i in range(1, ranges)]
-    bounds = big.groupBy(*group).agg(F.percentile_approx(order, pcts, accuracy).alias("_b"))
-    ranged = (big.join(bounds, group)
-              .withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col(order)))).drop("_b"))
-    local_w = (Window.partitionBy(*group, "_k").orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged
-    for v in values:
-        local = local.withColumn(f"cum_{v}", F.sum(v).over(local_w))
-    per = ranged.groupBy(*group, "_k").agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
-    below = Window.partitionBy(*group).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    for v in values:
-        per = (per.withColumn(f"_o_{v}", F.coalesce(F.sum(f"_s_{v}").over(below), F.lit(0)))
-               .withColumn(f"tot_{v}", F.sum(f"_s_{v}").over(Window.partitionBy(*group))))
-    per = per.select(*group, "_k", *[f"_o_{v}" for v in values], *[f"tot_{v}" for v in values])
-    big_out = local.join(per, [*group, "_k"])
-    for v in values:
-        big_out = big_out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"_o_{v}"))
-    big_out = big_out.drop("_k", *[f"_o_{v}" for v in values])
-    return small_out.unionByName(big_out)
+    whole = Window.partitionBy(*group, "range")
+    upto = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = df.withColumns({f"cum_{v}": F.sum(v).over(upto) for v in values}
+                          | {f"tot_{v}": F.sum(v).over(whole) for v in values})
+    if not ranged:
+        return sums
+    below = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = df.groupBy(*group, "range").agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
+    per_range = per_range.select(
+        *group, "range", *[F.coalesce(F.sum(f"_s_{v}").over(below), F.lit(0)).alias(f"_b_{v}") for v in values],
+        *[F.sum(f"_s_{v}").over(Window.partitionBy(*group)).alias(f"_t_{v}") for v in values])
+    joined = sums.join(per_range, [*group, "range"])
+    return joined.withColumns({f"cum_{v}": F.col(f"cum_{v}") + F.col(f"_b_{v}") for v in values}
+                              | {f"tot_{v}": F.col(f"_t_{v}") for v in values}).drop(
+        *[f"{kind}{v}" for v in values for kind in ("_b_", "_t_")])

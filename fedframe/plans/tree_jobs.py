@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fedframe.functions.vectors import WIDTH
 from fedframe.operators import pools, trees
-from fedframe.operators.ranking import rank_within
+from fedframe.operators.ranking import RANGE_WIDTH, rank_within, value_ranges
 from fedframe.session import join_small, new_run_dir, write_table
 from fedframe.sources.requests import clean_requests
 from fedframe.sources.samples import family_rows, read_samples, with_row_idx
@@ -30,14 +31,19 @@ def gini_impurity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_tree_rows(rows: DataFrame) -> DataFrame:
-    return rows.select("client_id", F.lit(0).alias("tree_id"), "row_idx", "features", "y",
+    return rows.select("client_id", F.lit(0).alias("tree_id"), "row_idx", "features", "ranges", "y",
                        F.lit(1).cast("long").alias("mult"), F.col("row_idx").alias("first"))
 
 
+def _root_splits(rows: DataFrame, range_rows: int = RANGE_WIDTH) -> DataFrame:
+    rows, ranged = value_ranges(rows, WIDTH, range_rows)
+    roots = _single_tree_rows(rows).withColumn("node_id", F.lit(1).cast("long"))
+    return trees.best_splits(join_small(roots, trees.node_totals(roots), trees.NODE_KEY), ranged=ranged)
+
+
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _single_tree_rows(_signed(spark, data_dir)).withColumn("node_id", F.lit(1).cast("long"))
-    return trees.best_splits(rows).select("client_id", "feature_index", "threshold",
-                                          "weighted_gini", "n_left", "n_right")
+    rows = write_table(_signed(spark, data_dir), new_run_dir(spark, "best_split"))
+    return _root_splits(rows).select("client_id", "feature_index", "threshold", "weighted_gini", "n_left", "n_right")
 
 
 def threshold_split(spark: SparkSession, data_dir: str, feature: int = 2,
@@ -56,7 +62,8 @@ def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tree_fit(spark, data_dir, job):
     run = new_run_dir(spark, job)
     rows = _signed(spark, data_dir, run)
-    return run, rows, trees.grow(_single_tree_rows(rows), f"{run}/tree")
+    ordered, ranged = value_ranges(rows, WIDTH)
+    return run, rows, trees.grow(_single_tree_rows(ordered), f"{run}/tree", ranged=ranged)
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +74,7 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bagged_rows(rows: DataFrame, draws: DataFrame) -> DataFrame:
     return rows.join(draws, ["client_id", "row_idx"]).select(
-        "client_id", "tree_id", "row_idx", "features", "y",
+        "client_id", "tree_id", "row_idx", "features", "ranges", "y",
         F.col("multiplicity").alias("mult"), F.col("first_draw").alias("first"))
 
 
@@ -75,11 +82,12 @@ def _forest(spark, data_dir, job, approx=False, chosen=None):
     run = new_run_dir(spark, job)
     rows = _signed(spark, data_dir, run, chosen)
     draws = write_table(trees.bootstrap(rows), f"{run}/bootstrap")
-    bag = _bagged_rows(rows, draws)
     if approx:
         cands = write_table(trees.quantile_candidates(rows), f"{run}/split_candidates")
-        bag = trees.quantize(bag, cands)
-    return run, rows, trees.grow(bag, f"{run}/forest")
+        ordered, ranged = trees.quantize(rows, cands).withColumn("ranges", F.array_repeat(F.lit(0), WIDTH)), False
+    else:
+        ordered, ranged = value_ranges(rows, WIDTH)
+    return run, rows, trees.grow(_bagged_rows(ordered, draws), f"{run}/forest", ranged=ranged)
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +112,7 @@ def approx_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _own_votes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    maps = trees.tree_maps(nodes, ["client_id", "tree_id"]).groupBy("client_id").agg(
+    maps = trees.tree_arrays(nodes, ["client_id", "tree_id"]).groupBy("client_id").agg(
         F.collect_list("tree").alias("trees"))
     joined = join_small(rows, maps, "client_id")
     return joined.withColumn("votes", F.transform("trees", lambda t: trees.walk(t, F.col("features"))))

@@ -101,6 +101,12 @@ def _field_bytes(name: str, kind: T.DataType) -> Column:
     return F.lit(FIELD_BYTES)
 
 
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether all rows of ``df`` together take at most ``max_bytes`` in memory, by measuring them."""
+    row = sum((_field_bytes(f.name, f.dataType) for f in df.schema.fields), F.lit(0))
+    return df.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0] <= max_bytes
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join a big table to a side that is usually small.
@@ -110,6 +116,4 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     adaptive execution splits skewed keys (a hot client) across tasks.  The
     rows of both plans are the same.
     """
-    row = sum((_field_bytes(f.name, f.dataType) for f in small.schema.fields), F.lit(0))
-    taken = small.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
-    return big.join(F.broadcast(small) if taken <= max_bytes else small, on, how)
+    return big.join(F.broadcast(small) if is_small(small, max_bytes) else small, on, how)

@@ -4,7 +4,7 @@ import pytest
 from fedframe.plans import boost_jobs as bj
 from fedframe.plans import pool_jobs as pj
 from fedframe.plans import reference_sql as ref
-from fedframe.operators import trees
+from fedframe.operators import pools
 from tests import brute
 from tests.compare import assert_same, duck
 
@@ -65,3 +65,16 @@ def test_reweight_sums_to_one(spark, sf001):
     w = bj.boost_reweight(spark, sf001)
     for r in w.groupBy("client_id").sum("weight").collect():
         assert abs(r["sum(weight)"] - 1.0) < 1e-9
+
+
+def test_step_functions_equal_every_stump(spark):
+    rng = np.random.default_rng(2)
+    stumps = [(int(f), float(t), float(a)) for f, t, a in
+              zip(rng.integers(0, 3, 500), rng.integers(-9, 9, 500) / 2, rng.standard_normal(500))]
+    rows = [(i, (rng.integers(-12, 12, 3) / 2).tolist()) for i in range(80)]
+    pool = spark.createDataFrame(stumps, "feature_index int, threshold double, alpha double")
+    requests = spark.createDataFrame(rows, "request_id long, features array<double>")
+    want = {i: sum(a if x[f] <= t else -a for f, t, a in stumps) for i, x in rows}
+    for size in (1 << 17, 7):
+        got = {r.request_id: r.score for r in pools.stump_scores(requests, pool, size).collect()}
+        assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-9 for i in want)

@@ -64,3 +64,23 @@ def test_early_stop_losses(spark, sf001):
             assert got[(cid, b)].stopped == (loss < 1e-5)
         n += len(losses)
     assert n == len(got)
+
+
+def test_blocks_of_support_rows_change_nothing(spark, sf001, tmp_path):
+    rows, support = kj._rows(spark, sf001), kj._support(spark, sf001)
+    whole, losses = kj._train(rows, support, str(tmp_path / "whole"), early_stop=1e-5)
+    cut, cut_losses = kj._train(rows, support, str(tmp_path / "cut"), early_stop=1e-5, block_rows=7)
+    want = {(r.client_id, r.batch, r.support_idx): r.weight for r in whole.collect()}
+    got = {(r.client_id, r.batch, r.support_idx): r.weight for r in cut.collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    a, b = ({(r.client_id, r.batch): r.hinge_loss for r in t.collect()} for t in (losses, cut_losses))
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_large_models_meet_rows_by_a_shuffle(spark, monkeypatch):
+    from fedframe.operators import blocks
+    monkeypatch.setattr(blocks, "is_small", lambda df: False)
+    rows = spark.range(50).selectExpr("id", "id % 3 as same")
+    model = blocks.in_blocks(spark.range(10).withColumnRenamed("id", "idx"), "idx", 4)
+    pairs = blocks.pair_with_blocks(rows, model)
+    assert sorted((r.id, r.idx) for r in pairs.collect()) == [(i, j) for i in range(50) for j in range(10)]

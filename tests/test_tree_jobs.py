@@ -1,7 +1,11 @@
 import numpy as np
 
+from fedframe.operators import boosting, trees
+from fedframe.operators.ranking import value_ranges
 from fedframe.plans import tree_jobs as tj
+from fedframe.plans.reference_sql import REQUESTS
 from tests import brute
+from tests.compare import duck
 
 
 def _signed(data_dir):
@@ -68,23 +72,82 @@ def test_bootstrap_counts_sum_to_n(spark, sf001):
 
 
 def test_ranged_sums_choose_the_same_splits(spark, sf001):
-    from pyspark.sql import functions as F
-    from fedframe.operators import trees as tr
-    rows = tj._single_tree_rows(tj._signed(spark, sf001)).withColumn("node_id", F.lit(1).cast("long"))
-    plain = sorted(tr.best_splits(rows).collect())
-    ranged = sorted(tr.best_splits(rows, large=10).collect())
-    assert plain == ranged
+    rows = tj._signed(spark, sf001)
+    assert sorted(tj._root_splits(rows).collect()) == sorted(tj._root_splits(rows, range_rows=10).collect())
+
+
+def test_ranged_sums_grow_the_same_trees(spark, odd, tmp_path):
+    rows = tj._signed(spark, odd)
+    grown = []
+    for size in (10, 1 << 20):
+        ordered, ranged = value_ranges(rows, 8, size)
+        assert ranged == (size == 10)
+        grown.append(sorted(trees.grow(tj._single_tree_rows(ordered), str(tmp_path / str(size)), 4, ranged=ranged).collect()))
+    assert grown[0] == grown[1]
 
 
-def test_ranged_sums_choose_the_same_stumps(spark, sf001):
-    from pyspark.sql import functions as F
-    from fedframe.operators import boosting as bo
+def test_ranged_sums_choose_the_same_stumps(spark, sf001, tmp_path):
     rows = tj._signed(spark, sf001)
-    n = rows.groupBy("client_id").count()
-    rows = rows.join(n, "client_id").withColumn("w", F.lit(1.0) / F.col("count")).drop("count")
-    plain = sorted(bo.best_stumps(rows).collect())
-    ranged = sorted(bo.best_stumps(rows, large=10).collect())
-    assert len(plain) == len(ranged)
+    plain, ranged = (sorted(boosting.fit(rows, str(tmp_path / str(size)), 2, range_rows=size)[0].select(
+        "client_id", "round", "feature_index", "threshold", "error").collect()) for size in (1 << 20, 10))
+    assert len(plain) == len(ranged) > 0
     for a, b in zip(plain, ranged):
-        assert (a.client_id, a.feature_index, a.threshold) == (b.client_id, b.feature_index, b.threshold)
-        assert abs(a.error - b.error) < 1e-12
+        assert a[:4] == b[:4] and abs(a.error - b.error) < 1e-12
+
+
+def test_threshold_split_keeps_row_order(spark, sf001):
+    got = {r.sample_id: (r.node_id, r.side_idx) for r in tj.threshold_split(spark, sf001).collect()}
+    want = {}
+    for sids, x, _ in _signed(sf001).values():
+        for node, side in ((2, x[:, 2] <= 0.0), (3, x[:, 2] > 0.0)):
+            want.update({s: (node, i) for i, s in enumerate(sids[side])})
+    assert got == want
+
+
+def test_split_candidates_lie_near_their_quantiles(spark, sf001):
+    got = {(r.client_id, r.feature_index, r.q): r.threshold for r in tj.approx_split_candidates(spark, sf001).collect()}
+    data = brute.clients(sf001)
+    assert len(got) == 31 * 8 * len(data)
+    for (cid, f, q), threshold in got.items():
+        x = np.sort(data[cid][1][:, f])
+        assert threshold in x
+        low, high = np.searchsorted(x, threshold, "left"), np.searchsorted(x, threshold, "right")
+        assert low - 1 <= q / 32 * len(x) <= high + 1
+
+
+def _forest(data, cid, quantized=None):
+    """The five bootstrap trees of one client, by brute force."""
+    _, x, y = data[cid]
+    x = x if quantized is None else quantized
+    return [brute.grow(x[idx], y[idx]) for idx in (brute.draws(cid, len(y), t) for t in range(5))]
+
+
+def test_approximate_forest_splits_at_candidates(spark, odd):
+    data = _signed(odd)
+    rows = tj._signed(spark, odd)
+    cuts = {}
+    for r in trees.quantile_candidates(rows).collect():
+        cuts.setdefault((r.client_id, r.feature_index), []).append(r.threshold)
+    got = {}
+    for r in tj.approx_forest_fit(spark, odd).collect():
+        got.setdefault((r.client_id, r.tree_id), {})[r.node_id] = (r.feature_index, r.threshold, r.prediction)
+    for cid, (_, x, _) in data.items():
+        columns = []
+        for f in range(8):
+            own = np.append(sorted(set(cuts[cid, f])), np.inf)
+            columns.append(own[np.searchsorted(own, x[:, f], "left")])
+        for t, want in enumerate(_forest(data, cid, np.stack(columns, 1))):
+            assert got[cid, t] == want
+
+
+def test_fed_forest_pools_all_votes(spark, odd):
+    data = _signed(odd)
+    pool = [tree for cid in data for tree in _forest(data, cid)]
+    requests = duck(odd, f"WITH {REQUESTS} SELECT * FROM r")
+    got = {r.request_id: r for r in tj.fed_forest(spark, odd).collect()}
+    assert len(got) == len(requests) > 0
+    for q in requests:
+        pos = sum(brute.predict(tree, q["features"]) > 0 for tree in pool)
+        r = got[q["request_id"]]
+        assert (r.votes_pos, r.votes_neg) == (pos, len(pool) - pos)
+        assert r.prediction == (1.0 if 2 * pos > len(pool) else -1.0)
