@@ -9,7 +9,7 @@ over as many keys as the session has shuffle partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +44,15 @@ def pair_with_blocks(rows: DataFrame, blocks: DataFrame, on: Sequence[str] = ())
     dealt = numbered.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = blocks.withColumn("_salt", F.explode(numbers_to(salts - 1)))
     return dealt.join(copies, [*on, "block", "_salt"]).drop("_salt")
+
+
+def apply_models(rows: DataFrame, models: DataFrame, on: Sequence[str], run: Callable, schema: str) -> DataFrame:
+    """``run(rows, models)`` for each part of ``rows`` and the models with the same ``on`` columns.
+
+    ``rows`` has a column ``part`` that cuts large groups into parts which one task can
+    hold; each part gets its own copy of the models.  Arrays that come with a join are
+    copied for every row, so a model of many nodes is better handed over once per part.
+    """
+    key = [*on, "part"]
+    copies = models.join(rows.select(*on, F.col("part").alias("part")).distinct(), list(on))
+    return rows.groupBy(*key).cogroup(copies.groupBy(*key)).applyInPandas(run, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fedframe.functions.vectors import WIDTH
 from fedframe.operators import pools, trees
 from fedframe.operators.ranking import RANGE_WIDTH, rank_within, value_ranges
-from fedframe.session import join_small, new_run_dir, write_table
+from fedframe.session import join_small, new_run_dir, spread, write_table
 from fedframe.sources.requests import clean_requests
 from fedframe.sources.samples import family_rows, read_samples, with_row_idx
 
@@ -73,7 +73,8 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bagged_rows(rows: DataFrame, draws: DataFrame) -> DataFrame:
-    return rows.join(draws, ["client_id", "row_idx"]).select(
+    key = ["client_id", "row_idx"]
+    return spread(rows, *key).join(spread(draws, *key), key).select(
         "client_id", "tree_id", "row_idx", "features", "ranges", "y",
         F.col("multiplicity").alias("mult"), F.col("first_draw").alias("first"))
 
@@ -111,27 +112,18 @@ def approx_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.quantile_candidates(rows)
 
 
-def _own_votes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    maps = trees.tree_arrays(nodes, ["client_id", "tree_id"]).groupBy("client_id").agg(
-        F.collect_list("tree").alias("trees"))
-    joined = join_small(rows, maps, "client_id")
-    return joined.withColumn("votes", F.transform("trees", lambda t: trees.walk(t, F.col("features"))))
-
-
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     run, rows, nodes = _tree_fit(spark, data_dir, "tree_predict")
-    return _own_votes(rows, nodes).select("sample_id", "client_id",
-                                          F.col("votes")[0].alias("prediction"))
+    return pools.own_votes(rows, nodes).select(
+        "sample_id", "client_id", F.when(F.col("votes_pos") > 0, 1.0).otherwise(-1.0).alias("prediction"))
 
 
 def forest_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority of each site's five trees on its own rows; ties give −1."""
     run, rows, nodes = _forest(spark, data_dir, "forest_vote")
-    v = _own_votes(rows, nodes).withColumn(
-        "votes_pos", F.size(F.filter("votes", lambda p: p > 0)).cast("long"))
-    return v.select("sample_id", "client_id", "votes_pos",
-                    F.when(F.col("votes_pos") * 2 > F.size("votes"), 1.0).otherwise(-1.0)
-                    .alias("prediction"))
+    return pools.own_votes(rows, nodes).select(
+        "sample_id", "client_id", "votes_pos",
+        F.when(F.col("votes_pos") > F.col("votes_neg"), 1.0).otherwise(-1.0).alias("prediction"))
 
 
 def vote_result(votes: DataFrame) -> DataFrame:

@@ -84,6 +84,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over all shuffle partitions of the session, for work that is heavy per row.
+
+    Adaptive execution otherwise merges partitions by their bytes alone, which
+    leaves most cores idle when few bytes mean much computation.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 16
 

@@ -67,7 +67,7 @@ def test_reweight_sums_to_one(spark, sf001):
         assert abs(r["sum(weight)"] - 1.0) < 1e-9
 
 
-def test_step_functions_equal_every_stump(spark):
+def test_summed_stumps_equal_every_stump(spark):
     rng = np.random.default_rng(2)
     stumps = [(int(f), float(t), float(a)) for f, t, a in
               zip(rng.integers(0, 3, 500), rng.integers(-9, 9, 500) / 2, rng.standard_normal(500))]
@@ -75,6 +75,6 @@ def test_step_functions_equal_every_stump(spark):
     pool = spark.createDataFrame(stumps, "feature_index int, threshold double, alpha double")
     requests = spark.createDataFrame(rows, "request_id long, features array<double>")
     want = {i: sum(a if x[f] <= t else -a for f, t, a in stumps) for i, x in rows}
-    for size in (1 << 17, 7):
-        got = {r.request_id: r.score for r in pools.stump_scores(requests, pool, size).collect()}
+    for size, part in ((1 << 17, 1 << 15), (7, 9)):
+        got = {r.request_id: r.score for r in pools.stump_scores(requests, pool, size, part).collect()}
         assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-9 for i in want)
