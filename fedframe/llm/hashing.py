@@ -9,7 +9,7 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-SEGMENT_BYTES = 1 << 21
+SEGMENT_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,8 @@ from fedframe.session import new_run_dir, read_table, write_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PIECES_PER_GROUP = 16_384
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 150_000
+SLICE_BYTES = 1 << 22
 STOPS = (".", ",")
 
 
@@ -32,7 +34,7 @@ class WordTokenizer:
     """Ids of whole texts by a tokenizer whose tokens never span white space.
 
     Words repeat, so each distinct word is tokenized once and remembered; the
-    memory is emptied when it holds ``KNOWN_WORDS`` words.  Words of letters only
+    memory is emptied when it would hold more than ``KNOWN_WORDS`` words.  Words of letters only
     are tokenized together as one text, whose ids fall apart into words where a
     token ends a word (``</w>``), and a stop after such a word is a token of its own.  All
     others are tokenized one by one.
@@ -58,16 +60,29 @@ class WordTokenizer:
         raw = ids.tobytes()
         self._known.update(zip(words, (raw[i:j] for i, j in zip([0, *ends], ends))))
 
-    def ids(self, text: str) -> bytes:
-        """Little-endian 32-bit token ids of one text, without special tokens added."""
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self._known.get, words))
-        if None in found:
-            if len(self._known) > KNOWN_WORDS:
-                self._known = {}
-            self._learn({w for w, ids in zip(words, found) if ids is None or not self._known})
-            found = [self._known[w] for w in words]
-        return b"".join(found)
+    def ids(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after the other, and where each text's ids begin and end.
+
+        Words are looked up once per batch of texts: their occurrences are
+        numbered by Arrow, and the ids are gathered by those numbers.
+        """
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        encoded = split.flatten().dictionary_encode()
+        words, numbers = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+        new = {w for w in words if w not in self._known}
+        if new and len(self._known) + len(new) > KNOWN_WORDS:
+            self._known, new = {}, set(words)
+        if new:
+            self._learn(new)
+        found = [self._known[w] for w in words]
+        flat = np.frombuffer(b"".join(found), "<u4")
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = np.cumsum(lengths) - lengths
+        counts = lengths[numbers]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = flat[np.repeat(begins[numbers] - ends[:-1], counts) + np.arange(ends[-1])]
+        offsets = split.offsets.to_numpy()
+        return ids, ends[offsets - offsets[0]]
 
     def _learn(self, new: set[str]) -> None:
         closed = [w for w in new if w[-1:] in STOPS and w[:-1].isalpha()]
@@ -84,6 +99,14 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``SLICE_BYTES`` of text, of one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    slices = np.cumsum(sizes) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(sizes)]
+    return (batch.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
                     length: int = SEQUENCE_TOKENS, end_token: int = END_OF_DOCUMENT) -> DataFrame:
     """Documents as pieces of at most ``length`` tokens, each document closed by ``end_token``.
@@ -98,10 +121,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id"
         tokenizer = _tokenizer(tokenizer_path)
         names = ["doc_id", "piece", "start", "length", "ids"]
         end = end_token.to_bytes(4, "little")
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             rows = []
-            for key, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = tokenizer.ids(words or "") + end
+            all_ids, bounds = tokenizer.ids(pc.fill_null(batch.column(1), ""))
+            for key, start, stop in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                ids = all_ids[start:stop].tobytes() + end
                 rows += [(key, i, at, min(length, len(ids) // 4 - at), ids[4 * at:4 * (at + length)])
                          for i, at in enumerate(range(0, len(ids) // 4, length))]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
