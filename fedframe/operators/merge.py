@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fedframe.operators.ranking import running_totals
+from fedframe.operators.ranking import in_key_ranges, running_totals
+from fedframe.session import join_small
 from fedframe.sources.updates import long_form
 
 
@@ -44,21 +45,22 @@ def fedavg_running(validated: DataFrame) -> DataFrame:
     levels (see ``running_totals``) and folded back into one array per
     update.
     """
+    validated = in_key_ranges(validated, "update_seq")
     dims = (validated.filter("accepted").groupBy("model_id")
             .agg(F.min_by("dim", "update_seq").alias("_fdim")))
-    rows = validated.join(F.broadcast(dims), "model_id", "left")
+    rows = join_small(validated, dims, "model_id", "left")
     acc = rows.filter("accepted").select(
-        "update_seq", "model_id", F.posexplode("weights").alias("idx", "value"),
+        "update_seq", "_range", "model_id", F.posexplode("weights").alias("idx", "value"),
         F.lit(1).alias("one"))
     rej = (rows.filter(~F.col("accepted") & F.col("_fdim").isNotNull())
-           .select("update_seq", "model_id",
+           .select("update_seq", "_range", "model_id",
                    F.explode(F.sequence(F.lit(0), (F.col("_fdim") - 1).cast("int"))).alias("idx"),
                    F.lit(None).cast("double").alias("value"), F.lit(None).cast("int").alias("one")))
     run = running_totals(acc.unionByName(rej), ["model_id", "idx"], "update_seq", ["value", "one"])
     per_update = (run.groupBy("update_seq").agg(
         F.max("cnt_one").alias("n_accepted"),
-        F.array_sort(F.collect_list(F.struct("idx", (F.col("cum_value") / F.col("cnt_one"))
-                                            .alias("mean")))).alias("_el")))
+        F.array_sort(F.collect_list(F.struct(
+            "idx", F.try_divide("cum_value", "cnt_one").alias("mean")))).alias("_el")))
     out = (validated.select("update_seq", "model_id", "accepted")
            .join(per_update, "update_seq", "left"))
     return out.select(

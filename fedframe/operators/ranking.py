@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fedframe.session import join_small
+from fedframe.session import join_small, new_run_dir, write_table
 
 RANGE_WIDTH = 1 << 20
 
@@ -52,53 +52,35 @@ def smallest_k(df: DataFrame, group: list[str], order: list[str], k: int,
             .filter(F.col(rank_col) < k))
 
 
-def key_ranges(df: DataFrame, key: str, width: int) -> F.Column:
-    """Number of the range that a row's ``key`` falls into.
+def in_key_ranges(df: DataFrame, key: str) -> DataFrame:
+    """``df`` written in ranges of ``key``, whose numbers rise with it in the column ``_range``.
 
-    Ranges are cut at quantiles of the keys present, about ``width`` rows each,
-    so keys with wide gaps between them fill as few ranges as dense ones.
+    The ranges are the partitions of Spark's own range partitioning, which
+    balances them whatever gaps the keys have.
     """
-    parts = -(-df.count() // width)
-    if parts <= 1:
-        return F.lit(0)
-    shares = [i / parts for i in range(1, parts)]
-    cuts = df.agg(F.percentile_approx(key, shares, 10 * parts)).first()[0]
-    return F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda c: c < F.col(key)))
+    ranged = df.repartitionByRange(key).withColumn("_range", F.spark_partition_id())
+    return write_table(ranged, new_run_dir(df.sparkSession, "key-ranges"))
 
 
-def running_totals(df: DataFrame, group: list[str], key: str, values: list[str],
-                   width: int = RANGE_WIDTH) -> DataFrame:
+def running_totals(ranged: DataFrame, group: list[str], key: str, values: list[str]) -> DataFrame:
     """Cumulative ``sum`` and non-null ``count`` of ``values`` within ``group``.
 
-    Rows are ordered by the unique integer ``key``; each output column
+    ``ranged`` comes from ``in_key_ranges`` by the same ``key``, a unique integer; each output column
     ``cum_<v>`` / ``cnt_<v>`` covers every row of the group with key at most
-    the row's own.  Computed in two levels: ranges of keys are summed by their
-    own windows, and a small table of range sums gives each range its offset.
+    the row's own.  Ranges are summed by their own windows, and a small table of
+    range sums says what each range starts from.
     """
-    ranged = df.withColumn("_range", key_ranges(df, key, width))
-    local_w = (Window.partitionBy(*group, "_range").orderBy(key)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged
-    for v in values:
-        local = (local.withColumn(f"cum_{v}", F.sum(v).over(local_w))
-                 .withColumn(f"cnt_{v}", F.count(v).over(local_w)))
-    per_range = ranged.groupBy(*group, "_range").agg(
-        *[F.sum(v).alias(f"_s_{v}") for v in values],
-        *[F.count(v).alias(f"_c_{v}") for v in values])
-    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offs = per_range
-    for v in values:
-        offs = (offs.withColumn(f"_os_{v}", F.sum(f"_s_{v}").over(before))
-                .withColumn(f"_oc_{v}", F.coalesce(F.sum(f"_c_{v}").over(before), F.lit(0))))
-    offs = offs.select(*group, "_range", *[f"_os_{v}" for v in values],
-                       *[f"_oc_{v}" for v in values])
-    out = local.join(offs, [*group, "_range"])
-    for v in values:
-        out = (out.withColumn(f"cum_{v}", F.when(F.col(f"_os_{v}").isNull(), F.col(f"cum_{v}"))
-                              .when(F.col(f"cum_{v}").isNull(), F.col(f"_os_{v}"))
-                              .otherwise(F.col(f"cum_{v}") + F.col(f"_os_{v}")))
-               .withColumn(f"cnt_{v}", F.col(f"cnt_{v}") + F.col(f"_oc_{v}")))
-    return out.drop("_range", *[f"_os_{v}" for v in values], *[f"_oc_{v}" for v in values])
+    upto = (Window.partitionBy(*group, "_range").orderBy(key)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    below = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    kinds = [(f"{kind}_{v}", total(v)) for v in values for kind, total in (("cum", F.sum), ("cnt", F.count))]
+    starts = ranged.groupBy(*group, "_range").agg(*[total.alias(name) for name, total in kinds])
+    starts = starts.select(*group, "_range", *[F.coalesce(F.sum(name).over(below), F.lit(0)).alias(f"_{name}")
+                                              for name, _ in kinds])
+    local = ranged.withColumns({name: F.coalesce(total.over(upto), F.lit(0)) for name, total in kinds})
+    joined = local.join(starts, [*group, "_range"])
+    summed = joined.withColumns({name: F.col(name) + F.col(f"_{name}") for name, _ in kinds})
+    return summed.drop("_range", *[f"_{name}" for name, _ in kinds])
 
 
 def value_ranges(rows: DataFrame, width: int, range_rows: int = RANGE_WIDTH) -> tuple[DataFrame, bool]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedframe.operators import pools
-from fedframe.operators.ranking import running_totals
+from fedframe.operators.ranking import in_key_ranges, running_totals
 from fedframe.plans.tree_jobs import FOREST_QUORUM, vote_result
 from fedframe.plans.boost_jobs import STUMP_QUORUM
 from fedframe.session import new_run_dir, write_table
@@ -37,7 +37,8 @@ def stump_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quorum(items: DataFrame, pool: str, quorum: int) -> DataFrame:
     """Final size and first arrival at which the running count reaches quorum."""
-    run = running_totals(items.withColumn("_pool", F.lit(pool)), ["_pool"], "update_seq", ["items"])
+    ranged = in_key_ranges(items.withColumn("_pool", F.lit(pool)), "update_seq")
+    run = running_totals(ranged, ["_pool"], "update_seq", ["items"])
     met = run.filter(F.col("cum_items") >= quorum).agg(F.min("update_seq").alias("met_at_seq"))
     size = items.agg(F.coalesce(F.sum("items"), F.lit(0)).cast("long").alias("pool_size"))
     return size.crossJoin(met).select(F.lit(pool).alias("pool"), "pool_size",

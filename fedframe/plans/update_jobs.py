@@ -9,6 +9,7 @@ from fedframe.functions.vectors import WIDTH, dot, sigmoid, sign_ge0, sqdist
 from fedframe.operators import merge
 from fedframe.session import new_run_dir, write_table
 from fedframe.sources.requests import clean_requests
+from fedframe.sources.store import newest_version, publish
 from fedframe.sources.updates import (accepted, long_form, normalized, read_updates,
                                       validated_updates)
 
@@ -46,31 +47,29 @@ def updates_long(spark: SparkSession, data_dir: str) -> DataFrame:
         "update_seq", "client_id", "model_id", "dim", "idx", "value")
 
 
-def latest_client_models(spark: SparkSession, data_dir: str,
-                         table: str | None = None) -> DataFrame:
-    """Upsert each site's newest accepted model into a per-site table.
+def latest_client_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert each site's newest accepted model into the per-site table kept in the folder ``store``.
 
-    ``table`` names an existing per-site table to merge into; a new version
-    is written beside the run either way.
+    Each run merges into the newest version there and publishes the next one.
+    Without ``store`` the table starts in a fresh folder.
     """
-    run = new_run_dir(spark, "latest_client_models")
-    current = spark.read.parquet(table) if table else None
-    return write_table(merge.upsert_latest(current, accepted(spark, data_dir)),
-                       f"{run}/client_models")
+    store = store or new_run_dir(spark, "latest_client_models")
+    known = newest_version(spark, store)
+    current = spark.read.parquet(f"{known}/client_models") if known else None
+    return publish(spark, store, {"client_models": merge.upsert_latest(current, accepted(spark, data_dir))})["client_models"]
 
 
 def approx_distinct_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.approx_distinct_clients(accepted(spark, data_dir))
 
 
-def merged_vectors(spark: SparkSession, data_dir: str, families: list[str]) -> dict:
+def merged_vectors(merged: DataFrame, families: list[str]) -> dict:
     """Merged model of each family as a list of floats (absent: None).
 
     Merged models are small (one number per element); they are read back
     and inlined as literals into the scoring expressions.
     """
-    acc = accepted(spark, data_dir).filter(F.col("model_id").isin(*families))
-    merged = merge.fedavg(acc)
+    merged = merged.filter(F.col("model_id").isin(*families))
     sizes = merged.groupBy("model_id").count().collect()
     if any(r["count"] > MAX_INLINE_MODEL for r in sizes):
         raise ValueError("merged model too large to inline")
@@ -87,24 +86,20 @@ def _lit_vector(v):
     return F.array(*[F.lit(float(x)) for x in v])
 
 
-def score_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests with the merged linreg, logreg and linear SVM models."""
-    m = merged_vectors(spark, data_dir, ["linreg", "logreg", "lsvm"])
+def linear_answers(requests: DataFrame, merged: DataFrame) -> DataFrame:
+    """Score requests with the merged linreg, logreg and linear SVM models; null without a model."""
+    m = merged_vectors(merged, ["linreg", "logreg", "lsvm"])
     for family, weights in m.items():
         if weights and len(weights) != WIDTH:
             raise ValueError(f"the merged {family} model has {len(weights)} weights, requests have {WIDTH} features")
-    req = clean_requests(spark, data_dir)
-    none = F.lit(None).cast("double")
+    scores = {f: dot("features", _lit_vector(w)) if w else F.lit(None).cast("double") for f, w in m.items()}
+    lsvm_class = sign_ge0(scores["lsvm"]) if m["lsvm"] else scores["lsvm"]
+    return requests.select("request_id", scores["linreg"].alias("linreg_score"),
+                           sigmoid(scores["logreg"]).alias("logreg_probability"), lsvm_class.alias("lsvm_class"))
 
-    def score(f):
-        return dot("features", _lit_vector(m[f])) if m[f] else None
 
-    return req.select(
-        "request_id",
-        score("linreg").alias("linreg_score") if m["linreg"] else none.alias("linreg_score"),
-        sigmoid(score("logreg")).alias("logreg_probability") if m["logreg"]
-        else none.alias("logreg_probability"),
-        sign_ge0(score("lsvm")).alias("lsvm_class") if m["lsvm"] else none.alias("lsvm_class"))
+def score_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linear_answers(clean_requests(spark, data_dir), merge.fedavg(accepted(spark, data_dir)))
 
 
 def nearest_of_two(x, c0, c1, width: int = WIDTH):
@@ -113,10 +108,13 @@ def nearest_of_two(x, c0, c1, width: int = WIDTH):
     return cluster, F.least(d0, d1)
 
 
-def score_kmeans(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
-    """Assign each request to the nearest merged centroid."""
-    m = merged_vectors(spark, data_dir, ["kmeans"])["kmeans"]
-    req = clean_requests(spark, data_dir)
+def score_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kmeans_answers(clean_requests(spark, data_dir), merge.fedavg(accepted(spark, data_dir)))
+
+
+def kmeans_answers(req: DataFrame, merged: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Assign each request to the nearest merged centroid; no rows without a model."""
+    m = merged_vectors(merged, ["kmeans"])["kmeans"]
     if not m:
         return req.limit(0).select("request_id", F.lit(0).alias("cluster_id"),
                                    F.lit(0.0).alias("sq_distance"))

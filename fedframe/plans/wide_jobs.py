@@ -1,18 +1,16 @@
-"""Jobs over the wide labeled extract and model storage."""
+"""Jobs over the wide labeled extract, and seeded shuffling."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedframe.functions.seeded import normal_weight, uniform
-from fedframe.operators import gram_kernel, merge
-from fedframe.session import new_run_dir, read_table, write_table
+from fedframe.operators import gram_kernel
+from fedframe.session import join_small, new_run_dir, write_table
 from fedframe.sources import wide
 from fedframe.sources.samples import family_rows, read_samples, with_row_idx
-from fedframe.sources.updates import accepted
-from fedframe.sources.uploads import accepted_forests, accepted_stumps, stump_rows, tree_nodes
 
 MAX_BATCH_ROWS = 10_000
 
@@ -63,38 +61,6 @@ def wide_kernel_svm(spark: SparkSession, data_dir: str, batch_size: int = 100,
     return write_table(merged.select("record_code", mean.alias("weight")), f"{run}/merged_model")
 
 
-MODEL_SCHEMA = "model_id string, idx long, value double, n_updates long"
-NODE_SCHEMA = ("update_seq long, client_id long, tree_id int, node_id long, feature_index int, "
-               "threshold double, prediction double")
-STUMP_SCHEMA = "update_seq long, client_id long, round int, feature_index int, threshold double, alpha double"
-
-
-def save_models(merged: DataFrame, nodes: DataFrame, stumps: DataFrame, path: str) -> None:
-    """Store merged models partitioned by model_id, and the two pools."""
-    merged.write.mode("errorifexists").partitionBy("model_id").parquet(f"{path}/merged_models")
-    nodes.write.mode("errorifexists").parquet(f"{path}/forest_pool")
-    stumps.write.mode("errorifexists").parquet(f"{path}/stump_pool")
-
-
-def load_models(spark: SparkSession, path: str):
-    """Reload the stored tables with declared schemas."""
-    merged = spark.read.schema(MODEL_SCHEMA).parquet(f"{path}/merged_models").select(
-        "model_id", "idx", "value", "n_updates")
-    nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/forest_pool")
-    stumps = spark.read.schema(STUMP_SCHEMA).parquet(f"{path}/stump_pool")
-    return merged, nodes, stumps
-
-
-def model_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Save merged models and pools, then return the merged models reloaded."""
-    path = path or new_run_dir(spark, "model_store")
-    merged = merge.fedavg(accepted(spark, data_dir))
-    nodes = accepted_forests(tree_nodes(spark, data_dir)).distinct()
-    stumps = accepted_stumps(stump_rows(spark, data_dir)).distinct()
-    save_models(merged, nodes, stumps, path)
-    return load_models(spark, path)[0]
-
-
 def shuffle_rows(spark: SparkSession, data_dir: str, rows_per_range: int = 1 << 20) -> DataFrame:
     """Seeded permutation of each site's rows.
 
@@ -107,9 +73,8 @@ def shuffle_rows(spark: SparkSession, data_dir: str, rows_per_range: int = 1 <<
         "client_id", "row_idx", "sample_id", uniform("shuffle", "client_id", "row_idx").alias("_u"))
     n = rows.groupBy("client_id").agg(F.count(F.lit(1)).alias("_n"))
     parts = F.ceil(F.col("_n") / F.lit(rows_per_range))
-    keyed = rows.join(F.broadcast(n), "client_id").withColumn(
+    keyed = join_small(rows, n, "client_id").withColumn(
         "_r", F.floor(F.col("_u") * parts).cast("long"))
-    from pyspark.sql import Window
     local = keyed.withColumn("_l", F.row_number().over(
         Window.partitionBy("client_id", "_r").orderBy("_u", "row_idx")) - 1)
     counts = keyed.groupBy("client_id", "_r").agg(F.count(F.lit(1)).alias("_c"))

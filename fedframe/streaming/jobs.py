@@ -9,6 +9,10 @@ whose state lives in the checkpoint and survives restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +20,17 @@ from fedframe.functions.vectors import WIDTH, is_clean_vector, vector_reason
 from fedframe.operators import pools
 from fedframe.operators.merge import centroid_average
 from fedframe.plans.boost_jobs import STUMP_QUORUM
-from fedframe.plans.tree_jobs import FOREST_QUORUM, vote_result
-from fedframe.session import new_run_dir, read_table
+from fedframe.plans.tree_jobs import FOREST_QUORUM
+from fedframe.session import join_small, new_run_dir, read_table, write_table
 from fedframe.sources.requests import clean_requests
 from fedframe.sources.samples import flag_ok, target_ok
 from fedframe.sources.updates import validate
 from fedframe.sources.uploads import accepted_forests, accepted_stumps
 from fedframe.streaming.sources import read_stream
 
+#: A micro-batch reads at most so many new files.
+MAX_FILES = 256
+
 TREE_UPLOAD = ("update_seq long, client_id long, tree_id int, node_id long, feature_index int, "
                "threshold double, prediction double, received_at timestamp")
 STUMP_UPLOAD = ("update_seq long, client_id long, round int, feature_index int, threshold double, "
@@ -37,11 +44,16 @@ def expected_lengths(spark: SparkSession, support_rows: int, width: int = WIDTH)
          ("kernel_svm", support_rows)], "model_id string, expected_len long")
 
 
-def _per_batch(path: str):
-    """foreachBatch writer that overwrites the folder of its own batch id."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, so memory does not grow with the keys seen."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
 
 
 def _run(query, timeout: float | None = None):
@@ -50,12 +62,32 @@ def _run(query, timeout: float | None = None):
         raise query.exception()
 
 
-def _latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from the newest batch."""
-    out = spark.read.parquet(path)
-    return (out.groupBy(*key).agg(F.max_by(F.struct(*[c for c in out.columns if c not in key]),
-                                           "batch_id").alias("r"))
-            .select(*key, "r.*").drop("batch_id"))
+class BatchTable:
+    """A table that each micro-batch of a stream writes anew from the one before.
+
+    The version of a batch lies in a folder named by the batch's number, so a
+    replayed batch starts from the same version as the first time and replaces
+    its own.  Reading the current table reads one version, not the stream's history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, schema
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+
+    def _read(self, batch_id: int) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._path}/batch_id={batch_id}")
+
+    def before(self, batch_id: int) -> DataFrame:
+        return self._read(batch_id - 1)
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self._path}/batch_id={batch_id}")
+        return self._read(batch_id)
+
+    def current(self) -> DataFrame:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        listed = folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).listStatus(folder)
+        return self._read(max(int(f.getPath().getName().removeprefix("batch_id=")) for f in listed))
 
 
 def fedavg_stream(spark: SparkSession, data_dir: str, run: str | None = None,
@@ -70,7 +102,7 @@ def fedavg_stream(spark: SparkSession, data_dir: str, run: str | None = None,
     run = run or new_run_dir(spark, "fedavg_stream")
     n_support = read_table(spark, data_dir, "kernel_support").count()
     expected = expected_lengths(spark, n_support)
-    updates = read_stream(spark, source or f"{data_dir}/model_updates.parquet")
+    updates = read_stream(spark, source or f"{data_dir}/model_updates.parquet", MAX_FILES)
     return _merged_stream(spark, updates, expected, run)
 
 
@@ -78,7 +110,7 @@ def kmeans_stream(spark: SparkSession, data_dir: str, run: str | None = None,
                   source: str | None = None, width: int = WIDTH) -> DataFrame:
     """Keep the merged k-means centroids current as centroid matrices stream in."""
     run = run or new_run_dir(spark, "kmeans_stream")
-    updates = read_stream(spark, source or f"{data_dir}/model_updates.parquet")
+    updates = read_stream(spark, source or f"{data_dir}/model_updates.parquet", MAX_FILES)
     updates = updates.where(F.lower(F.trim("model_id")) == "kmeans")
     merged = _merged_stream(spark, updates, expected_lengths(spark, 0, width), run)
     return centroid_average(merged, width)
@@ -92,24 +124,31 @@ def _merged_stream(spark: SparkSession, updates: DataFrame, expected: DataFrame,
     checked = validate(normalized, F.broadcast(expected))
     quarantine = (checked.filter(~F.col("accepted")).writeStream.format("parquet")
                   .option("checkpointLocation", f"{run}/checkpoints/quarantine")
-                  .option("path", f"{run}/quarantine").trigger(availableNow=True).start())
+                  .option("path", f"{run}/quarantine").trigger(availableNow=True))
     sums = (checked.filter("accepted")
             .select("model_id", F.posexplode("weights").alias("idx", "value"))
             .groupBy("model_id", F.col("idx").cast("long").alias("idx"))
             .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n_updates")))
-    model = (sums.writeStream.outputMode("update").foreachBatch(_per_batch(f"{run}/model_changes"))
-             .option("checkpointLocation", f"{run}/checkpoints/model").trigger(availableNow=True).start())
-    _run(quarantine)
-    _run(model)
-    return _latest_rows(spark, f"{run}/model_changes", ["model_id", "idx"]).select(
-        "model_id", "idx", "value", "n_updates")
+    models = BatchTable(spark, f"{run}/model", "model_id string, idx long, value double, n_updates long")
+
+    def merge_changes(changes: DataFrame, batch_id: int) -> None:
+        key = ["model_id", "idx"]
+        kept = models.before(batch_id).join(changes.select(*key), key, "left_anti")
+        models.write(kept.unionByName(changes), batch_id)
+
+    with disk_backed_state(spark):
+        model = (sums.writeStream.outputMode("update").foreachBatch(merge_changes)
+                 .option("checkpointLocation", f"{run}/checkpoints/model").trigger(availableNow=True).start())
+        _run(quarantine.start())
+        _run(model)
+    return models.current()
 
 
 def sample_ingest_stream(spark: SparkSession, data_dir: str, run: str | None = None,
                          source: str | None = None) -> DataFrame:
     """Append clean, de-duplicated sample rows; quarantine malformed ones."""
     run = run or new_run_dir(spark, "sample_ingest_stream")
-    rows = read_stream(spark, source or f"{data_dir}/site_samples.parquet").dropDuplicates(["sample_id"])
+    rows = read_stream(spark, source or f"{data_dir}/site_samples.parquet", MAX_FILES).dropDuplicates(["sample_id"])
 
     def store(df: DataFrame, batch_id: int) -> None:
         checked = df.withColumn("reason", vector_reason("features")).persist()
@@ -122,79 +161,88 @@ def sample_ingest_stream(spark: SparkSession, data_dir: str, run: str | None = N
          .write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}"))
         checked.unpersist()
 
-    q = (rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{run}/checkpoints/ingest")
-         .trigger(availableNow=True).start())
-    _run(q)
+    with disk_backed_state(spark):
+        _run(rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{run}/checkpoints/ingest")
+             .trigger(availableNow=True).start())
     return spark.read.parquet(f"{run}/clean_samples").drop("batch_id")
 
 
-def _pool_stream(spark, source, key, path, checkpoint, rescore):
-    uploads = read_stream(spark, source).dropDuplicates(key)
+class PoolKind(NamedTuple):
+    """How a stream of uploads is pooled and scored."""
+
+    name: str
+    schema: str
+    key: list[str]
+    accepted: Callable[[DataFrame], DataFrame]
+    size: Callable[[DataFrame], int]
+    score: Callable[[DataFrame, DataFrame], DataFrame]
+    results: tuple[str, ...]
 
-    def store(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        rescore(batch_id)
 
-    return (uploads.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+FORESTS = PoolKind(
+    "forest", TREE_UPLOAD, ["update_seq", "tree_id", "node_id"], accepted_forests,
+    lambda pool: pool.select("update_seq").distinct().count(),
+    lambda requests, pool: pools.forest_votes(requests, pool, ["update_seq", "tree_id"]), ("votes_pos", "votes_neg"))
+STUMPS = PoolKind("stump", STUMP_UPLOAD, ["update_seq", "round"], accepted_stumps, lambda pool: pool.count(),
+                  pools.stump_scores, ("score",))
 
 
-def _forest_scores(spark, pool_path, requests):
-    nodes = spark.read.schema(TREE_UPLOAD).parquet(pool_path).drop("batch_id").dropDuplicates(
-        ["update_seq", "tree_id", "node_id"])
-    pool = accepted_forests(nodes)
-    if pool.select("update_seq").distinct().count() < FOREST_QUORUM:
-        return None
-    return vote_result(pools.forest_votes(requests, pool, ["update_seq", "tree_id"]))
+def _grow_pool(spark: SparkSession, source: str, requests: DataFrame, run: str, kind: PoolKind) -> DataFrame:
+    """Store every micro-batch of uploads, and add its votes to those that each request already has.
 
+    Only uploads that a batch brings or completes are scored.  One whose rows are
+    spread over batches counts as it stands: its votes so far are taken back
+    and those of the whole upload are added.  Returns request_id, the pool's size and the results.
+    """
+    pool_path = f"{run}/{kind.name}_pool"
+    spark.createDataFrame([], kind.schema).write.mode("ignore").parquet(f"{pool_path}/batch_id=-1")
+    totals = BatchTable(spark, f"{run}/{kind.name}_predictions", "request_id long, size long, " + ", ".join(
+        f"{name} double" for name in kind.results))
 
-def _stump_scores(spark, pool_path, requests):
-    stumps = spark.read.schema(STUMP_UPLOAD).parquet(pool_path).drop("batch_id").dropDuplicates(
-        ["update_seq", "round"])
-    pool = accepted_stumps(stumps)
-    if pool.count() < STUMP_QUORUM:
-        return None
-    return pools.stump_scores(requests, pool)
+    def store(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{pool_path}/batch_id={batch_id}")
+        arrived = spark.read.schema(kind.schema).parquet(f"{pool_path}/batch_id={batch_id}")
+        span = arrived.agg(F.min("update_seq").alias("low"), F.max("update_seq").alias("high")).first()
+        stored = spark.read.schema(kind.schema + ", batch_id long").parquet(pool_path).where(
+            (F.col("batch_id") < batch_id) & F.col("update_seq").between(span.low, span.high)).drop("batch_id")
+        begun = join_small(stored, arrived.select("update_seq").distinct(), "update_seq", "left_semi")
+        states = [(1, kind.accepted(begun.unionByName(arrived)))]
+        if not begun.isEmpty():
+            states.append((-1, kind.accepted(begun)))
+        before = totals.before(batch_id)
+        size = before.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
+        changes = before.select("request_id", *kind.results).unionByName(
+            requests.select("request_id", *[F.lit(0.0).alias(name) for name in kind.results]))
+        for sign, state in states:
+            state = write_table(state, new_run_dir(spark, "uploads"))
+            size += sign * kind.size(state)
+            scored = kind.score(requests, state)
+            changes = changes.unionByName(scored.select("request_id", *[
+                (sign * F.col(name)).cast("double").alias(name) for name in kind.results]))
+        summed = changes.groupBy("request_id").agg(*[F.sum(name).alias(name) for name in kind.results])
+        totals.write(summed.select("request_id", F.lit(size).cast("long").alias("size"), *kind.results), batch_id)
+
+    with disk_backed_state(spark):
+        _run(read_stream(spark, source, MAX_FILES).dropDuplicates(kind.key).writeStream.foreachBatch(store)
+             .option("checkpointLocation", f"{run}/checkpoints/{kind.name}").trigger(availableNow=True).start())
+    return totals.current()
 
 
 def ensemble_stream(spark: SparkSession, data_dir: str, run: str | None = None,
                     tree_source: str | None = None, stump_source: str | None = None) -> DataFrame:
-    """Grow both pools from upload streams and rescore requests after each batch."""
+    """Grow both pools from upload streams and keep every request's answer current.
+
+    The requests are those of the run's first start; a later start with the same
+    ``run`` goes on with them.
+    """
     run = run or new_run_dir(spark, "ensemble_stream")
-    requests = clean_requests(spark, data_dir)
-    for pool, schema in (("forest_pool", TREE_UPLOAD), ("stump_pool", STUMP_UPLOAD)):  # a pool without uploads is empty
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{run}/{pool}/batch_id=-1")
-
-    def rescore_forest(batch_id):
-        s = _forest_scores(spark, f"{run}/forest_pool", requests)
-        if s is not None:
-            s.write.mode("overwrite").parquet(f"{run}/forest_predictions/batch_id={batch_id}")
-
-    def rescore_stumps(batch_id):
-        s = _stump_scores(spark, f"{run}/stump_pool", requests)
-        if s is not None:
-            s.write.mode("overwrite").parquet(f"{run}/stump_predictions/batch_id={batch_id}")
-
-    trees = _pool_stream(spark, tree_source or f"{data_dir}/tree_uploads.parquet",
-                         ["update_seq", "tree_id", "node_id"], f"{run}/forest_pool",
-                         f"{run}/checkpoints/forest", rescore_forest)
-    _run(trees)
-    stumps = _pool_stream(spark, stump_source or f"{data_dir}/stump_uploads.parquet",
-                          ["update_seq", "round"], f"{run}/stump_pool",
-                          f"{run}/checkpoints/stump", rescore_stumps)
-    _run(stumps)
-    forest = _forest_scores(spark, f"{run}/forest_pool", requests)
-    stump = _stump_scores(spark, f"{run}/stump_pool", requests)
-    out = requests.select("request_id")
-    if forest is not None:
-        out = out.join(forest.select("request_id", F.col("prediction").alias("forest_prediction")),
-                       "request_id", "left")
-    else:
-        out = out.withColumn("forest_prediction", F.lit(None).cast("double"))
-    if stump is not None:
-        out = out.join(stump.select("request_id", F.col("score").alias("stump_score")), "request_id", "left")
-    else:
-        out = out.withColumn("stump_score", F.lit(None).cast("double"))
-    return out.select("request_id", "forest_prediction", "stump_score",
-                      F.when(F.col("stump_score").isNotNull(),
-                             F.when(F.col("stump_score") >= 0, 1.0).otherwise(-1.0)).alias("stump_prediction"))
+    clean_requests(spark, data_dir).write.mode("ignore").parquet(f"{run}/requests")
+    requests = spark.read.parquet(f"{run}/requests")
+    forest = _grow_pool(spark, tree_source or f"{data_dir}/tree_uploads.parquet", requests, run, FORESTS)
+    stump = _grow_pool(spark, stump_source or f"{data_dir}/stump_uploads.parquet", requests, run, STUMPS)
+    vote = F.when(F.col("votes_pos") > F.col("votes_neg"), 1.0).otherwise(-1.0)
+    forest = forest.where(F.col("size") >= FOREST_QUORUM).select("request_id", vote.alias("forest_prediction"))
+    stump = stump.where(F.col("size") >= STUMP_QUORUM).select("request_id", F.col("score").alias("stump_score"))
+    side = F.when(F.col("stump_score") >= 0, 1.0).when(F.col("stump_score") < 0, -1.0)
+    return (requests.select("request_id").join(forest, "request_id", "left").join(stump, "request_id", "left")
+            .withColumn("stump_prediction", side))

@@ -63,3 +63,23 @@ def test_ensemble_stream_equals_batch(spark, sf001):
         assert r.forest_prediction == forest.get(rid)
         assert abs(r.stump_score - stump[rid].score) < 1e-9
         assert r.stump_prediction == stump[rid].prediction
+
+
+def test_ensemble_stream_goes_on_after_a_restart(spark, sf001, tmp_path):
+    """Uploads come in two parts that cut one upload of each kind in two."""
+    run, sources = str(tmp_path / "run"), {}
+    for name in ("tree_uploads", "stump_uploads"):
+        sources[name] = str(tmp_path / name)
+        os.makedirs(sources[name])
+        parts = _split(spark, f"{sf001}/{name}.parquet", str(tmp_path / f"staged-{name}"))
+        _deliver(parts[0], sources[name], "a")
+        sources[f"{name}-rest"] = parts[1]
+    args = dict(run=run, tree_source=sources["tree_uploads"], stump_source=sources["stump_uploads"])
+    first = {r.request_id: r.stump_score for r in sj.ensemble_stream(spark, sf001, **args).collect()}
+    for name in ("tree_uploads", "stump_uploads"):
+        _deliver(sources[f"{name}-rest"], sources[name], "b")
+    want = {r.request_id: (r.forest_prediction, r.stump_prediction) for r in sj.ensemble_stream(spark, sf001).collect()}
+    for _ in range(2):
+        got = {r.request_id: r for r in sj.ensemble_stream(spark, sf001, **args).collect()}
+        assert {i: (r.forest_prediction, r.stump_prediction) for i, r in got.items()} == want
+    assert any(abs(got[i].stump_score - first[i]) > 1e-6 for i in got)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fedframe.operators.ranking import key_ranges, running_totals
+from fedframe.operators.ranking import in_key_ranges, running_totals
 from fedframe.plans import kernel_jobs as kj
 from fedframe.plans import reference_sql as ref
 from fedframe.plans import update_jobs as uj
@@ -39,12 +39,15 @@ def test_distinct_contributors_close_to_exact(spark, sf001):
         assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
 
 
-def test_running_sums_over_sparse_keys_use_few_ranges(spark):
+def test_running_sums_over_sparse_keys_use_even_ranges(spark):
     keys = [10 ** 17 + 7 ** 3 * k * k for k in range(500)]
     rows = spark.createDataFrame([("a", k, float(i)) for i, k in enumerate(keys)], "g string, k long, v double")
-    ranges = {r[0] for r in rows.select(key_ranges(rows, "k", 100)).distinct().collect()}
-    assert len(ranges) == 5
-    got = {r.k: r.cum_v for r in running_totals(rows, ["g"], "k", ["v"], width=100).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ranged = in_key_ranges(rows, "k")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 100
+    got = {r.k: r.cum_v for r in running_totals(ranged, ["g"], "k", ["v"]).collect()}
     assert got == {k: i * (i + 1) / 2 for i, k in enumerate(keys)}
 
 

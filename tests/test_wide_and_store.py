@@ -1,10 +1,16 @@
 import numpy as np
 import pytest
 
+from fedframe.operators import merge
+from fedframe.plans import kernel_jobs as kj
+from fedframe.plans import pool_jobs as pj
 from fedframe.plans import reference_sql as ref
+from fedframe.plans import store_jobs as stores
 from fedframe.plans import update_jobs as uj
 from fedframe.plans import wide_jobs as wj
 from fedframe.sources import wide
+from fedframe.sources.updates import accepted
+from fedframe.sources.uploads import accepted_forests, accepted_stumps, stump_rows, tree_nodes
 from tests import brute
 from tests.compare import assert_same, duck
 
@@ -53,20 +59,47 @@ def test_missing_source_fails(spark, tmp_path):
 
 def test_model_store_round_trip(spark, sf001, tmp_path):
     path = str(tmp_path / "store")
-    reloaded = wj.model_store(spark, sf001, path)
-    assert_same(reloaded, sf001, ref.FEDAVG, ["model_id", "idx"])
-    from fedframe.operators import merge
-    from fedframe.sources.updates import accepted
+    assert_same(stores.model_store(spark, sf001, path), sf001, ref.FEDAVG, ["model_id", "idx"])
+    models = stores.load_models(spark, path)
     original = merge.fedavg(accepted(spark, sf001)).select("model_id", "idx", "value", "n_updates")
-    assert sorted(reloaded.collect()) == sorted(original.collect())
-    merged, nodes, stumps = wj.load_models(spark, path)
-    from fedframe.sources.uploads import accepted_forests, accepted_stumps, stump_rows, tree_nodes
-    assert sorted(nodes.collect()) == sorted(accepted_forests(tree_nodes(spark, sf001)).distinct().collect())
-    assert sorted(stumps.collect()) == sorted(accepted_stumps(stump_rows(spark, sf001)).distinct().collect())
-    before = sorted(uj.score_linear_model(spark, sf001).collect())
-    lin = {m: sorted((r.idx, r.value) for r in merged.filter(f"model_id = '{m}'").collect())
-           for m in ("linreg", "logreg", "lsvm")}
-    want = uj.merged_vectors(spark, sf001, ["linreg", "logreg", "lsvm"])
-    for m in lin:
-        assert [v for _, v in lin[m]] == want[m]
-    assert before == sorted(uj.score_linear_model(spark, sf001).collect())
+    assert sorted(models.merged_models.collect()) == sorted(original.collect())
+    assert sorted(models.forest_pool.collect()) == sorted(accepted_forests(tree_nodes(spark, sf001)).distinct().collect())
+    assert sorted(models.stump_pool.collect()) == sorted(accepted_stumps(stump_rows(spark, sf001)).distinct().collect())
+
+
+def test_stored_models_answer_like_the_uploads_until_stored_again(spark, sf001, odd, tmp_path):
+    path = str(tmp_path / "store")
+    stores.store_models(spark, sf001, path)
+    first = sorted(stores.score_stored(spark, sf001, path).collect())
+    got = {r.request_id: r for r in first}
+    jobs = [(uj.score_linear_model, {"linreg_score": "linreg_score", "lsvm_class": "lsvm_class",
+                                     "logreg_probability": "logreg_probability"}),
+            (uj.score_kmeans, {"cluster_id": "cluster_id"}), (kj.score_kernel_model, {"score": "kernel_score"}),
+            (pj.pooled_forest_predict, {"prediction": "forest_prediction"}),
+            (pj.pooled_stump_predict, {"score": "stump_score", "prediction": "stump_prediction"})]
+    for job, columns in jobs:
+        rows = job(spark, sf001).collect()
+        assert len(rows) == len(got)
+        for r in rows:
+            assert all(abs(r[a] - got[r.request_id][b]) < 1e-9 for a, b in columns.items())
+    # the odd folder's uploads arrive: nothing changes until they are stored, and the first version stays
+    stores.store_models(spark, odd, path)
+    assert sorted(stores.score_stored(spark, sf001, path).collect()) != first
+    again = {r.request_id: r for r in stores.score_stored(spark, sf001, path, version=1).collect()}
+    assert all(abs(again[i].kernel_score - r.kernel_score) < 1e-9 and again[i].cluster_id == r.cluster_id
+               for i, r in got.items())
+
+
+def test_missing_models_leave_empty_answers(spark, sf001, tmp_path):
+    models = stores.StoredModels(*[spark.createDataFrame([], s) for s in stores.SCHEMAS.values()])
+    requests = spark.createDataFrame([(1, [0.0] * 8)], "request_id long, features array<double>")
+    assert list(stores.stored_answers(requests, models).first()) == [1] + [None] * 8
+    with pytest.raises(ValueError, match="no models"):
+        stores.load_models(spark, str(tmp_path / "nothing"))
+
+
+def test_site_table_is_merged_into_its_last_version(spark, sf001, odd, tmp_path):
+    store = str(tmp_path / "sites")
+    first = uj.latest_client_models(spark, sf001, store).count()
+    assert_same(uj.latest_client_models(spark, sf001, store), sf001, ref.LATEST_CLIENT_MODELS, ["client_id", "model_id"])
+    assert uj.latest_client_models(spark, odd, store).count() >= first
