@@ -25,7 +25,7 @@ from fedframe.session import new_run_dir, read_table, write_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PIECES_PER_GROUP = 16_384
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 200_000
 SLICE_BYTES = 1 << 22
 STOPS = (".", ",")
 
@@ -33,8 +33,9 @@ STOPS = (".", ",")
 class WordTokenizer:
     """Ids of whole texts by a tokenizer whose tokens never span white space.
 
-    Words repeat, so each distinct word is tokenized once and remembered; the
-    memory is emptied when it would hold more than ``KNOWN_WORDS`` words.  Words of letters only
+    Words repeat, so each distinct word is tokenized once and remembered.  Beyond
+    ``KNOWN_WORDS`` words a new memory is begun, which takes over those words of the
+    last one that come up again; rare words are forgotten with it.  Words of letters only
     are tokenized together as one text, whose ids fall apart into words where a
     token ends a word (``</w>``), and a stop after such a word is a token of its own.  All
     others are tokenized one by one.
@@ -46,6 +47,7 @@ class WordTokenizer:
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _learn_each(self, words: list[str]) -> None:
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -69,10 +71,10 @@ class WordTokenizer:
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         encoded = split.flatten().dictionary_encode()
         words, numbers = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-        new = {w for w in words if w not in self._known}
-        if new and len(self._known) + len(new) > KNOWN_WORDS:
-            self._known, new = {}, set(words)
-        if new:
+        if len(self._known) > KNOWN_WORDS:
+            self._older, self._known = self._known, {}
+        self._known.update({w: self._older[w] for w in words if w in self._older})
+        if new := {w for w in words if w not in self._known}:
             self._learn(new)
         found = [self._known[w] for w in words]
         flat = np.frombuffer(b"".join(found), "<u4")
