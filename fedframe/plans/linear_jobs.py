@@ -3,9 +3,13 @@ and the linear SVM, trained per site and merged by unweighted mean."""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,12 @@ from fedframe.sources.samples import (assemble_features as _assemble, check_samp
                                       client_summary as _summary, family_rows, flag_ok,
                                       read_samples, target_ok)
 
+RIDGE = 1.0
+
+# Functions of this module run in Python workers; ship them by value so
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FAMILY = {"squared": "regression", "logistic": "logistic", "hinge": "signed"}
 _START = {"squared": "uniform", "logistic": "uniform", "hinge": "normal"}
 
@@ -116,23 +126,21 @@ def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("sample_id", "client_id", sigmoid(F.col("score")).alias("probability"))
 
 
-def _rounds(spark: SparkSession, data_dir: str, loss: str, rounds: int, job: str,
-            width: int = WIDTH, eta: float = linear.ETA) -> DataFrame:
-    """Multi-round federated training from a zero global model.
+def train_rounds(rows: DataFrame, loss: str, rounds: int, run: str, start: list[float] | None = None,
+                 width: int = WIDTH, eta: float = linear.ETA) -> DataFrame:
+    """Federated training of one model over ``rounds`` (round, feature_index, weight).
 
-    Each round every client steps from the current global model and the
-    global model becomes the unweighted mean; the global model is written
-    after every round.  The model is ``width`` numbers, so each round's
-    model is read back and inlined into the next round's expressions.
+    ``rows`` has client_id, features and label.  Each round every client steps
+    from the current global model (``start``, or zeros), and the global model
+    becomes the unweighted mean; it is written under ``run`` after every round.
+    The model is ``width`` numbers, so each round's model is read back and
+    inlined into the next round's expressions.
     """
-    run = new_run_dir(spark, job)
-    rows = family_rows(read_samples(spark, data_dir), _FAMILY[loss])
     if loss == "squared":
         data = write_table(linear.gram_statistics(rows, width), f"{run}/client_statistics")
     else:
         data = write_table(rows.select("client_id", "features", "label"), f"{run}/training_rows")
-    g = [0.0] * width
-    schema = "round int, feature_index int, weight double"
+    g = start or [0.0] * width
     for r in range(1, rounds + 1):
         lits = [F.lit(v) for v in g]
         if loss == "squared":
@@ -150,10 +158,20 @@ def _rounds(spark: SparkSession, data_dir: str, loss: str, rounds: int, job: str
             f"{run}/global_model/round={r:03d}")
         got = sorted(model.collect(), key=lambda row: row.feature_index)
         g = [row.weight for row in got]
-    return spark.read.schema("feature_index int, weight double").parquet(
+    return rows.sparkSession.read.schema("feature_index int, weight double").parquet(
         f"{run}/global_model").select(F.col("round").cast("int"), "feature_index", "weight")
 
 
+def weights_after(models: DataFrame, number: int) -> list[float]:
+    """The global model that ``train_rounds`` reached after one round."""
+    return [r.weight for r in models.where(F.col("round") == number).orderBy("feature_index").collect()]
+
+
+def _rounds(spark: SparkSession, data_dir: str, loss: str, rounds: int, job: str) -> DataFrame:
+    rows = family_rows(read_samples(spark, data_dir), _FAMILY[loss])
+    return train_rounds(rows, loss, rounds, new_run_dir(spark, job))
+
+
 def fed_linreg_rounds(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     return _rounds(spark, data_dir, "squared", rounds, "fed_linreg_rounds")
 
@@ -194,25 +212,26 @@ def fedavg_weighted_rounds(spark: SparkSession, data_dir: str, rounds: int = 20)
         _weighted_rounds(spark, data_dir, "logistic", "logreg", rounds, run))
 
 
-def _least_squares(spark: SparkSession, rows: DataFrame, ridge: float = 1e-6) -> list[float]:
-    """Federated least squares with an intercept.
-
-    Each client reduces its rows to normal-equation statistics; the merge
-    sums them (exact pooling), and the small system is solved once.
-    """
+def _solve_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every site's ridge solution, with an intercept as its last number."""
     width = WIDTH + 1
+    for batch in batches:
+        xx = np.zeros((len(batch), width, width))
+        for j in range(width):
+            for k in range(j, width):
+                xx[:, j, k] = xx[:, k, j] = batch[f"xx{j}_{k}"]
+        xy = batch[[f"xy{j}" for j in range(width)]].to_numpy()
+        solved = np.linalg.solve(xx + RIDGE * np.eye(width), xy[:, :, None])[:, :, 0]
+        yield pd.DataFrame({"client_id": batch["client_id"], "n": batch["n"], "weights": list(solved)})
+
+
+def _least_squares(rows: DataFrame, run: str) -> list[float]:
+    """Least squares with an intercept: each site solves its own, and a site's model counts by its rows."""
     with_bias = rows.withColumn("features", F.concat("features", F.array(F.lit(1.0))))
-    per_client = linear.gram_statistics(with_bias, width)
-    sums = per_client.agg(*[F.sum(c).alias(c) for c in per_client.columns if c != "client_id"])
-    row = sums.collect()[0]
-    a = np.zeros((width, width))
-    b = np.zeros(width)
-    for j in range(width):
-        b[j] = row[f"xy{j}"] or 0.0
-        for k in range(j, width):
-            a[j, k] = a[k, j] = row[f"xx{j}_{k}"] or 0.0
-    a += ridge * np.eye(width)
-    return list(np.linalg.solve(a, b))
+    models = write_table(linear.gram_statistics(with_bias, WIDTH + 1).mapInPandas(
+        _solve_each, "client_id long, n long, weights array<double>"), f"{run}/client_models")
+    means = [F.sum(F.col("weights")[j] * F.col("n")) / F.sum("n") for j in range(WIDTH + 1)]
+    return write_table(models.agg(F.array(*means).alias("weights")), f"{run}/merged_model").first().weights
 
 
 def _holdout_split(rows: DataFrame):
@@ -224,7 +243,7 @@ def fed_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Federated least squares trained on 4/5 of rows, predicting the rest."""
     rows = family_rows(read_samples(spark, data_dir), "regression")
     train, test = _holdout_split(rows)
-    w = _least_squares(spark, train)
+    w = _least_squares(train, new_run_dir(spark, "fed_regression_holdout"))
     pred = dot("features", F.array(*[F.lit(v) for v in w[:WIDTH]])) + F.lit(w[WIDTH])
     return test.select("sample_id", pred.alias("prediction"))
 
@@ -233,6 +252,6 @@ def fed_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear classifier fit by federated least squares on signed labels."""
     rows = family_rows(read_samples(spark, data_dir), "signed")
     train, test = _holdout_split(rows)
-    w = _least_squares(spark, train)
+    w = _least_squares(train, new_run_dir(spark, "fed_classifier_holdout"))
     score = dot("features", F.array(*[F.lit(v) for v in w[:WIDTH]])) + F.lit(w[WIDTH])
     return test.select("sample_id", F.when(score >= 0, 1).otherwise(0).cast("int").alias("prediction"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedframe.functions.vectors import WIDTH
-from fedframe.operators import pools, trees
+from fedframe.operators import importance, pools, trees
 from fedframe.operators.ranking import RANGE_WIDTH, rank_within, value_ranges
 from fedframe.session import join_small, new_run_dir, spread, write_table
 from fedframe.sources.requests import clean_requests
@@ -146,17 +146,24 @@ def fed_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote_result(pools.forest_votes(req, pool, ["update_seq", "tree_id"]))
 
 
-def fed_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the held-out fifth of all rows by the forests that sites trained on the rest.
+def _held_out(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame, DataFrame]:
+    """Run folder, the pool that sites trained on four fifths of all rows, and the other rows.
 
-    Accuracy is the mean of ``correct``; it is written to the run's ``accuracy`` table.
+    There are no other rows to predict while the pool lacks its quorum.
     """
     held = F.pmod("sample_id", F.lit(5)) == 0
-    run, _, nodes = _forest(spark, data_dir, "fed_forest_holdout", chosen=~held)
+    run, _, nodes = _forest(spark, data_dir, job, chosen=~held)
     pool = write_table(nodes.withColumn("update_seq", F.col("client_id")), f"{run}/forest_pool")
     tests = family_rows(read_samples(spark, data_dir).where(held), "signed")
-    if pool.select("client_id").distinct().count() < FOREST_QUORUM:
-        tests = tests.limit(0)
+    return run, pool, tests if pool.select("client_id").distinct().count() >= FOREST_QUORUM else tests.limit(0)
+
+
+def fed_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the held-out fifth of all rows by the forests that sites trained on the rest.
+
+    Accuracy is the mean of ``correct``; it is written to the run's ``accuracy`` table.
+    """
+    run, pool, tests = _held_out(spark, data_dir, "fed_forest_holdout")
     votes = pools.forest_votes(tests.select(F.col("sample_id").alias("request_id"), "features"), pool,
                                ["update_seq", "tree_id"])
     predicted = (F.col("votes_pos") > F.col("votes_neg")).cast("int")
@@ -165,3 +172,12 @@ def fed_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         (predicted == (F.col("label") > 0).cast("int")).alias("correct")), f"{run}/predictions")
     write_table(result.agg(F.avg(F.col("correct").cast("double")).alias("accuracy")), f"{run}/accuracy")
     return result
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pooled forest's held-out accuracy falls when one feature is scrambled.
+
+    The trees are trained once, on unchanged rows.
+    """
+    run, pool, tests = _held_out(spark, data_dir, "feature_importance")
+    return importance.scrambled_accuracies(write_table(tests, f"{run}/held_out"), pool, ["update_seq", "tree_id"])

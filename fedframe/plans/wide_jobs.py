@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedframe.functions.seeded import normal_weight, uniform
+from fedframe.functions.vectors import finite
 from fedframe.operators import gram_kernel
 from fedframe.session import join_small, new_run_dir, write_table
 from fedframe.sources import wide
@@ -83,3 +84,27 @@ def shuffle_rows(spark: SparkSession, data_dir: str, rows_per_range: int = 1 <<
         F.lit(0))).drop("_c")
     return local.join(offs, ["client_id", "_r"]).select(
         "client_id", "row_idx", "sample_id", (F.col("_l") + F.col("_o")).cast("long").alias("new_idx"))
+
+
+def wide_record_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score held-out records of the wide extract: the higher, the likelier a positive target.
+
+    The model is the direction of a first logistic step from zero over standardised
+    features, which is each feature's correlation with the target.  It takes one pass
+    of partial sums per feature.  Records are held out by a hash of their code, and
+    only records with 200 finite features take part.
+    """
+    raw = wide.read_labeled_parquet(spark, f"{data_dir}/wide_records.parquet")
+    rows = wide.positional(raw).dropDuplicates(["record_code"]).where(F.forall("features", finite))
+    held = F.md5(F.col("record_code").cast("binary")).substr(1, 1).isin("0", "1", "2")
+    cells = rows.where(~held & F.col("label").isin(0, 1)).select("label", F.posexplode("features").alias("f", "x"))
+    found = cells.groupBy("f").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"),
+                                   F.covar_pop("x", "label").alias("covariance")).where("sd > 0").collect()
+    score = F.lit(0.0)
+    if found:
+        weights = {r.f: r.covariance / r.sd ** 2 for r in found}
+        shift = sum(weights[r.f] * r.mean for r in found)
+        products = F.zip_with("features", F.array(*[F.lit(weights.get(f, 0.0)) for f in range(wide.N_FEATURES)]),
+                              lambda x, w: x * w)
+        score = F.aggregate(products, F.lit(-shift), lambda total, x: total + x)
+    return rows.where(held).select("record_code", score.alias("score"))

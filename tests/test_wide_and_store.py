@@ -103,3 +103,15 @@ def test_site_table_is_merged_into_its_last_version(spark, sf001, odd, tmp_path)
     first = uj.latest_client_models(spark, sf001, store).count()
     assert_same(uj.latest_client_models(spark, sf001, store), sf001, ref.LATEST_CLIENT_MODELS, ["client_id", "model_id"])
     assert uj.latest_client_models(spark, odd, store).count() >= first
+
+
+def test_ranking_puts_positive_records_first(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    truth = {r["record_code"]: r["target"] for r in duck(
+        data_dir, "SELECT DISTINCT ON (record_code) record_code, target FROM wide_records "
+                  "WHERE substr(md5(record_code), 1, 1) IN ('0', '1', '2')")}
+    rows = wj.wide_record_ranking(spark, data_dir).collect()
+    assert len({r.record_code for r in rows}) == len(rows) and {r.record_code for r in rows} <= set(truth)
+    scores = {y: np.array([r.score for r in rows if truth[r.record_code] == y]) for y in (0, 1)}
+    above = (scores[1][:, None] > scores[0]).mean() + (scores[1][:, None] == scores[0]).mean() / 2
+    assert len(scores[1]) >= 20 and above >= 0.6
