@@ -8,8 +8,9 @@ passage rarely comes first under every order, while a real pair agrees on at
 least one of the ``KEYS`` independent keys but for a chance of 3 in 10**8 at
 J = 0.75 (less above).  Where many documents of a key are related but not close
 enough, a pair must also begin alike under enough of all orders together (a real
-pair fails that with a chance of a few in a million).  Every candidate is then
-compared exactly.
+pair fails that with a chance of a few in a million), and must differ in no more
+bits than two overlapping sets can (a real pair never fails that).  Every candidate
+is then compared exactly.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ORDERS = constants(ORDERS_PER_KEY * KEYS, 3)
 PLACES = constants(ORDERS_PER_KEY, 4)
 SHINGLES_AT_ONCE = 4096
 SKETCH_DEVIATIONS = 4.8
+SKETCH_NUMBERS = ORDERS_PER_KEY * KEYS // 16
+PARITY_BITS = 1024
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -73,20 +76,41 @@ def begin_alike(a: Column, b: Column, percent: int) -> Column:
     return found <= math.floor(most)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` classes of shingles, whether the set holds an odd number of them."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return signed(np.packbits((counts & 1).astype(np.uint8)).view(np.uint64))
+
+
+def may_overlap(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can share ``percent`` per cent of their union, by their traits.
+
+    A trait holds the sketch, the parities and the size of a set.  Each shingle that only one set
+    has changes one parity, so sets differ in at least as many shingles as parities;
+    linked sets of n and m shingles differ in at most (n + m)(100 - percent)/(100 + percent).
+    """
+    last = SKETCH_NUMBERS + PARITY_BITS // 64
+    differ = F.lit(0)
+    for k in range(SKETCH_NUMBERS, last):
+        differ = differ + F.bit_count(a[k].bitwiseXOR(b[k]))
+    return ((F.least(a[last], b[last]) * 100 >= F.greatest(a[last], b[last]) * percent)
+            & (differ * (100 + percent) <= (a[last] + b[last]) * (100 - percent)) & begin_alike(a, b, percent))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, keys, sketches = [], [], [], []
+        sizes, nodes, keys, traits = [], [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             nodes.append(set_hash(shingles) if len(shingles) else None)
             first = first_shingles(shingles)
             keys.append(order_keys(first) if len(shingles) else None)
-            sketches.append(sketch(first))
+            traits.append(np.concatenate([sketch(first), parities(shingles), [len(shingles)]]))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "node", "keys", "sketch"])
+             pa.array(keys, pa.list_(pa.int64())), pa.array(traits, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "node", "keys", "trait"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +137,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     run = new_run_dir(spark, "near-duplicates")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     rows = write_table(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, keys array<long>, "
-                                        "sketch array<long>"), f"{run}/signatures")
+                                        "trait array<long>"), f"{run}/signatures")
     nodes = rows.where("node is not null")
     named = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                                      F.first("sketch").alias("sketch"))
+                                      F.first("trait").alias("trait"))
     keyed = nodes.select("node", F.explode("keys").alias("key")).distinct()
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -137,8 +161,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         both = F.size(F.array_intersect("s_a", "s_b"))
         return joined.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
-    groups = linked_groups(keyed, verify, named.select("node", F.col("sketch").alias("trait")),
-                           lambda a, b: begin_alike(a, b, percent))
+    groups = linked_groups(keyed, verify, named.select("node", "trait"),
+                           lambda a, b: may_overlap(a, b, percent))
     placed = named.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (rows.select("doc_id", "n_shingles", "node")

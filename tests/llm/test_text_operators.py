@@ -6,10 +6,12 @@ import re
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_lines_once, keep_one_of_near_duplicates
+from fedframe.llm import shingle_join
 from fedframe.llm.decontamination import find_leaks
 from fedframe.llm.hashing import SEGMENT_BYTES, shingle_set
 from fedframe.llm.line_dedup import drop_repeated_lines
@@ -214,3 +216,23 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert remove_repeats(none).count() == 0
     assert drop_repeated_lines(none).count() == 0
     assert find_leaks(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_sets_that_share_enough_are_never_ruled_out(spark):
+    """Sets that share exactly three quarters of their union pass, and sets far from it do not."""
+    rng = np.random.default_rng(5)
+    rows, linked = [], []
+    for common in (3, 30, 300, 3000):
+        for share in (0.75, 0.5):
+            own = round(common * (1 / share - 1))
+            every = np.unique(rng.integers(0, 1 << 63, common + own).astype(np.uint64))
+            for cut in (0, own // 2, own):
+                a, b = every[:common + cut], np.concatenate([every[:common], every[common + cut:]])
+                trait = lambda s: np.concatenate([shingle_join.sketch(shingle_join.first_shingles(s)),
+                                                  shingle_join.parities(s), [len(s)]]).tolist()
+                rows.append((len(rows), trait(a), trait(b)))
+                linked.append((common, share))
+    table = spark.createDataFrame(rows, "i int, a array<long>, b array<long>")
+    passed = {r.i for r in table.where(shingle_join.may_overlap(F.col("a"), F.col("b"), 75)).collect()}
+    assert all(i in passed for i, (_, share) in enumerate(linked) if share == 0.75)
+    assert not any(i in passed for i, (common, share) in enumerate(linked) if share == 0.5 and common >= 30)
