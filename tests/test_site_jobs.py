@@ -168,3 +168,10 @@ def test_scrambled_features(spark):
         assert (row.n_rows, row.accuracy, row.scrambled_accuracy) == (41, pytest.approx(share(x)), pytest.approx(share(scrambled)))
     assert got[2].accuracy == got[2].scrambled_accuracy
     assert not scrambled_accuracies(rows.limit(0), nodes, ["tree_id"], 3).collect()
+
+
+def test_no_samples_give_no_rows(spark, tmp_path):
+    columns = "sample_id long, client_id long, features array<double>, target double, flag int, ingested_at timestamp"
+    spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/site_samples.parquet")
+    for job in (site_jobs.local_vs_merged, site_jobs.site_contribution, site_jobs.monthly_retraining):
+        assert not job(spark, str(tmp_path)).collect()
