@@ -151,3 +151,16 @@ def test_fed_forest_pools_all_votes(spark, odd):
         r = got[q["request_id"]]
         assert (r.votes_pos, r.votes_neg) == (pos, len(pool) - pos)
         assert r.prediction == (1.0 if 2 * pos > len(pool) else -1.0)
+
+
+def test_large_sites_are_split_down_to_nodes_that_one_task_holds(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    data = {c: (np.round(rng.standard_normal((n, 8)), 1), np.where(rng.random(n) < 0.4, 1.0, -1.0))
+            for c, n in ((1, 150), (2, 30), (3, 1))}
+    rows = spark.createDataFrame([(c, i, v.tolist(), float(s)) for c, (x, y) in data.items()
+                                  for i, (v, s) in enumerate(zip(x, y))],
+                                 "client_id long, row_idx long, features array<double>, y double")
+    grown = {}
+    for r in tj._grow(rows, str(tmp_path / "trees"), tj._single_tree_rows, task_rows=40).collect():
+        grown.setdefault(r.client_id, {})[r.node_id] = (r.feature_index, r.threshold, r.prediction)
+    assert grown == {c: brute.grow(x, y) for c, (x, y) in data.items()}
