@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from fedframe.operators import kernel as ks
 from fedframe.plans import kernel_jobs as kj
 from fedframe.plans import reference_sql as ref
 from tests import brute
@@ -84,3 +85,11 @@ def test_large_models_meet_rows_by_a_shuffle(spark, monkeypatch):
     model = blocks.in_blocks(spark.range(10).withColumnRenamed("id", "idx"), "idx", 4)
     pairs = blocks.pair_with_blocks(rows, model)
     assert sorted((r.id, r.idx) for r in pairs.collect()) == [(i, j) for i in range(50) for j in range(10)]
+
+
+def test_scores_of_short_and_very_long_vectors_equal_direct_sums():
+    rng = np.random.default_rng(3)
+    x, support, weights = rng.standard_normal((40, 8)), rng.standard_normal((30, 8)), rng.standard_normal(30)
+    x[5], support[3] = 1e6 + 0.5, 1e6
+    want = np.exp(-0.1 * ((x[:, None] - support[None]) ** 2).sum(-1)) @ weights
+    assert np.abs(ks._sums(x, support, weights, 0.1) - want).max() < 1e-12
