@@ -1,6 +1,7 @@
 import numpy as np
+import pandas as pd
 
-from fedframe.operators import boosting, trees
+from fedframe.operators import boosting, pools, trees
 from fedframe.operators.ranking import value_ranges
 from fedframe.plans import tree_jobs as tj
 from fedframe.plans.reference_sql import REQUESTS
@@ -164,3 +165,18 @@ def test_large_sites_are_split_down_to_nodes_that_one_task_holds(spark, tmp_path
     for r in tj._grow(rows, str(tmp_path / "trees"), tj._single_tree_rows, task_rows=40).collect():
         grown.setdefault(r.client_id, {})[r.node_id] = (r.feature_index, r.threshold, r.prediction)
     assert grown == {c: brute.grow(x, y) for c, (x, y) in data.items()}
+
+
+def test_scrambled_votes_equal_votes_on_scrambled_rows():
+    rng = np.random.default_rng(7)
+    forest = [brute.grow(rng.integers(0, 6, (40, 3)).astype(float), rng.choice([-1.0, 1.0], 40), max_depth=4)
+              for _ in range(6)]
+    nodes = pd.DataFrame([(t, n, *node) for t, tree in enumerate(forest) for n, node in tree.items()],
+                         columns=["tree_id", "node_id", "feature_index", "threshold", "prediction"])
+    x = rng.integers(0, 6, (50, 6)).astype(float)
+    got = pools._scrambled_margins(["tree_id"], 3)(pd.DataFrame({"request_id": range(50), "features": list(x)}), nodes)
+    for f in range(4):
+        rows = x[:, :3].copy()
+        if f < 3:
+            rows[:, f] = x[:, 3 + f]
+        assert got[f"margin_{f}"].tolist() == [sum(brute.predict(tree, v) for tree in forest) for v in rows]
