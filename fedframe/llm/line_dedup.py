@@ -29,8 +29,10 @@ LEAST_WORDS = 5
 EDIT_SIMILARITY = 0.85
 RUN_WORDS = 3
 MOST_KEYS = 10
-CHUNK_WORDS = 1 << 20
+#: Characters of texts, and lines, that are measured together.
+CHUNK_CHARS = 1 << 20
 CHUNK_LINES = 1 << 20
+PARITY_NUMBERS = 4
 LINES = "doc_id long, key long, line_no long, line long, traits array<long>, keys array<int>"
 #: For regular expressions: characters of scripts without spaces, a word, and what can stand between two words.
 ALONE = r"\u0E00-\u0EFF\u1000-\u107F\u1780-\u17FF\u3040-\u9FFF"
@@ -67,25 +69,37 @@ def run_keys(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for k in range(RUN_WORDS):
         runs += words[k:k + n] * PLACE_VALUES[k]
     whole = lines[:n] == lines[len(lines) - n:]
-    runs = np.unique((lines[:n][whole].astype(np.uint64) << np.uint64(32)) | (mix(runs[whole]) >> np.uint64(32)))
-    lines = (runs >> np.uint64(32)).astype(np.int64)
-    runs = runs[np.arange(len(runs)) - np.searchsorted(lines, lines) < most[lines]]
-    return runs.astype(np.uint32).view(np.int32), np.bincount((runs >> np.uint64(32)).astype(np.int64),
-                                                              minlength=len(sizes))
+    runs = np.sort((lines[:n][whole].astype(np.uint64) << np.uint64(32)) | (mix(runs[whole]) >> np.uint64(32)))
+    runs = runs[np.concatenate([[True], runs[1:] != runs[:-1]])] if len(runs) else runs
+    n_runs = np.bincount((runs >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
+    place = np.arange(len(runs)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
+    return runs[place < np.repeat(most, n_runs)].astype(np.uint32).view(np.int32), np.minimum(most, n_runs)
 
 
-def word_parities(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """128 bits for each line, of which every word flips one; an edited word changes at most two."""
-    bit = np.uint64(1) << (words & np.uint64(63))
-    upper = (words >> np.uint64(6)) & np.uint64(1)
-    return np.stack([np.bitwise_xor.reduceat(bit * (upper ^ np.uint64(1)), first),
-                     np.bitwise_xor.reduceat(bit * upper, first)], axis=1)
+def word_parities(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64 bits in each of ``PARITY_NUMBERS`` numbers for every line, of which every word flips one.
+
+    The second, third, ... occurrence of a word in a line flips bits of its own, so repeated
+    words do not cancel out.  A replaced word changes at most two bits, an added or missing one
+    at most one.  At most ``CHUNK_LINES`` lines.
+    """
+    line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    ordered = np.sort((line << np.uint64(44)) | (words >> np.uint64(20)))
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    occurrence = np.arange(len(words)) - np.repeat(begins, np.diff(begins, append=len(words)))
+    place = mix((ordered & np.uint64((1 << 44) - 1)) + occurrence.astype(np.uint64) * BASE)
+    bit, number = np.uint64(1) << (place & np.uint64(63)), (place >> np.uint64(6)) % np.uint64(PARITY_NUMBERS)
+    return np.stack([np.bitwise_xor.reduceat(bit * (number == k), first) for k in range(PARITY_NUMBERS)], axis=1)
 
 
 def may_be_near(x: Column, y: Column) -> Column:
-    """False only for traits of lines that differ in more words than allowed."""
+    """False only for traits of lines that differ in more words than allowed.
+
+    Lines of n and m words with e edits have at least abs(n - m) added or missing words
+    among them, so at most 2 e - abs(n - m) parities differ.
+    """
     few = F.floor(F.greatest(x[0], y[0]) * (1 - EDIT_SIMILARITY))
-    flips = F.bit_count(x[1].bitwiseXOR(y[1])) + F.bit_count(x[2].bitwiseXOR(y[2]))
+    flips = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(1, PARITY_NUMBERS + 1)), F.abs(x[0] - y[0]))
     return (F.abs(x[0] - y[0]) <= few) & (flips <= 2 * few)
 
 
@@ -140,53 +154,60 @@ def line_hashes(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.n
     return mix(np.add.reduceat(mix(words + place * BASE), first) + sizes.astype(np.uint64))
 
 
-def _lines(batch: pa.RecordBatch, held: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """The lines with words of some rows of a batch; ``held`` has row, words and words in each line."""
-    words, all_sizes = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
-    all_rows = np.repeat([h[0] for h in held], [len(h[2]) for h in held])
-    all_numbers = np.concatenate([np.arange(len(h[2])) for h in held])
-    filled = np.flatnonzero(all_sizes)
-    ends = np.concatenate([[0], np.cumsum(all_sizes[filled])])
-    for at in range(0, len(filled), CHUNK_LINES):
-        chosen = filled[at:at + CHUNK_LINES]
-        part, sizes = words[ends[at]:ends[at + len(chosen)]], all_sizes[chosen]
-        first = np.cumsum(sizes) - sizes
-        keys, n_keys = run_keys(part, sizes)
-        traits = np.concatenate([sizes[:, None], signed(word_parities(part, first))], axis=1)
-        rows = pa.array(all_rows[chosen])
-        yield pa.RecordBatch.from_arrays([
-            batch["doc_id"].take(rows), batch["key"].take(rows), pa.array(all_numbers[chosen]),
-            pa.array(signed(line_hashes(part, first, sizes))),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * 3, pa.int32()), pa.array(traits.ravel())),
-            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_keys)]), pa.int32()), pa.array(keys)),
-        ], ["doc_id", "key", "line_no", "line", "traits", "keys"])
+def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """``texts`` in runs of about ``CHUNK_CHARS`` characters, each with the number of its first text."""
+    start, size = 0, 0
+    for at, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= CHUNK_CHARS or at == len(texts):
+            yield start, texts[start:at]
+            start, size = at, 0
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines with words of every text.  Many texts are measured as one, since most are short."""
     for batch in batches:
-        held, n_words = [], 0
-        for row, text in enumerate(batch["text"]):
-            held.append((row, *words_by_line(text.as_py())))
-            n_words += len(held[-1][1])
-            if n_words >= CHUNK_WORDS:
-                yield from _lines(batch, held)
-                held, n_words = [], 0
-        if held:
-            yield from _lines(batch, held)
+        for start, texts in _chunks(batch["text"].to_pylist()):
+            words, all_sizes = words_by_line("\n".join(texts))
+            n_lines = np.array([text.count("\n") + 1 for text in texts])
+            all_rows = np.repeat(np.arange(start, start + len(texts)), n_lines)
+            all_numbers = np.arange(len(all_sizes)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+            filled = np.flatnonzero(all_sizes)
+            ends = np.concatenate([[0], np.cumsum(all_sizes[filled])])
+            for at in range(0, len(filled), CHUNK_LINES):
+                chosen = filled[at:at + CHUNK_LINES]
+                part, sizes = words[ends[at]:ends[at + len(chosen)]], all_sizes[chosen]
+                yield _described(batch, all_rows[chosen], all_numbers[chosen], part, sizes)
+
+
+def _described(batch: pa.RecordBatch, rows: np.ndarray, numbers: np.ndarray, words: np.ndarray,
+               sizes: np.ndarray) -> pa.RecordBatch:
+    """Some lines as ``LINES``: the rows of ``batch`` and the line numbers where they stand, and their words."""
+    first = np.cumsum(sizes) - sizes
+    keys, n_keys = run_keys(words, sizes)
+    traits = np.concatenate([sizes[:, None], signed(word_parities(words, first, sizes))], axis=1)
+    return pa.RecordBatch.from_arrays([
+        batch["doc_id"].take(pa.array(rows)), batch["key"].take(pa.array(rows)), pa.array(numbers),
+        pa.array(signed(line_hashes(words, first, sizes))),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * traits.shape[1], pa.int32()),
+                                 pa.array(traits.ravel())),
+        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_keys)]), pa.int32()), pa.array(keys)),
+    ], ["doc_id", "key", "line_no", "line", "traits", "keys"])
 
 
 def _spelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each wanted line with one character for each of its words."""
     for batch in batches:
-        hashes, spelled = [], []
+        wanted = []
         for text, numbers in zip(batch["text"], batch["numbers"]):
             lines = text.split("\n")
-            words, sizes = words_by_line("\n".join(lines[number] for number in numbers))
+            wanted += [lines[number] for number in numbers]
+        for _, lines in _chunks(wanted):
+            words, sizes = words_by_line("\n".join(lines))
             ends = np.cumsum(sizes)
-            hashes.append(signed(line_hashes(words, ends - sizes, sizes)))
             letters = ((words % np.uint64(0xD000)).astype("<u2") + np.uint16(0x100)).tobytes().decode("utf-16-le")
-            spelled += [letters[end - size:end] for end, size in zip(ends, sizes)]
-        yield pd.DataFrame({"line": np.concatenate([np.zeros(0, np.int64), *hashes]), "spelled": spelled})
+            yield pd.DataFrame({"line": signed(line_hashes(words, ends - sizes, sizes)),
+                                "spelled": [letters[end - size:end] for end, size in zip(ends, sizes)]})
 
 
 def repeated_lines(texts: DataFrame) -> DataFrame:
@@ -208,7 +229,7 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         """Pairs of lines of which few words differ."""
         part = new_run_dir(spark, "line-pairs")
-        pairs = (pairs.join(traits.toDF("a", "x"), "a").join(traits.toDF("b", "y"), "b")
+        pairs = (pairs.join(traits.toDF("b", "y"), "b").join(traits.toDF("a", "x"), "a")
                  .where(may_be_near(F.col("x"), F.col("y"))).select("a", "b"))
         pairs = write_table(pairs, f"{part}/pairs")
         involved = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()

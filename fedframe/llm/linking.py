@@ -54,30 +54,39 @@ def linked_groups(keyed: DataFrame, verify: Callable[[DataFrame], DataFrame], tr
     ``keyed`` has the columns key and node; ``verify`` gets distinct pairs
     (a, b) and returns those that are truly linked.  All pairs that share a key
     are settled, but not all are compared: first every node is compared with
-    the smallest and the largest node of each of its keys, which joins a group
-    of copies of any size by about as many comparisons as it has members.  Then
+    two nodes of each of its keys, the smallest and one drawn by a hash of the key.
+    This joins a group of copies of any size by comparisons in proportion to its members,
+    and a node that is too far from one of them meets others under its other keys.  Then
     only keys that still hold several components are opened, and only pairs
-    across components are compared.  ``traits`` (node, trait) and ``likely`` can
-    rule out such pairs by a small column before they are listed.
+    across components are compared, each under the smallest key that it shares.
+    ``traits`` (node, trait) and ``likely`` can rule out such pairs by a small column
+    before they are listed.
     """
     run = new_run_dir(keyed.sparkSession, "links")
-    ends = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-            .where("low < high"))
-    shared = write_table(keyed.join(ends, "key"), f"{run}/shared")
-    to_ends = (shared.select(F.col("low").alias("a"), F.col("node").alias("b"))
-               .union(shared.select(F.col("node").alias("a"), F.col("high").alias("b"))))
-    links = write_table(verify(to_ends.where("a < b").distinct()).select("a", "b"), f"{run}/to-ends")
+    keyed = keyed.repartition("key")  # one shuffle serves both the choice of two nodes and the join with them
+    mask = F.xxhash64("key")
+    chosen = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("_high"),
+                                       F.max(F.col("node").bitwiseXOR(mask)).bitwiseXOR(mask).alias("drawn"))
+              .where("low < _high").drop("_high"))
+    shared = write_table(keyed.join(chosen, "key"), f"{run}/shared")
+    to_chosen = (shared.select(F.col("low").alias("a"), F.col("node").alias("b"))
+               .union(shared.select(F.least("node", "drawn").alias("a"), F.greatest("node", "drawn").alias("b"))))
+    to_chosen = to_chosen.where("a < b").repartition("b").distinct()
+    links = write_table(verify(to_chosen).select("a", "b"), f"{run}/to-chosen")
     known = connected_components(links)
     labelled = write_table(shared.join(known, "node", "left")
                            .withColumn("component", F.coalesce("component", "node")), f"{run}/labelled")
     split = (labelled.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
              .where("c < d").select("key"))
-    inner = labelled.where("low < node and node < high").join(split, "key").select("key", "node", "component")
+    inner = (labelled.where("node != low and node != drawn").join(split, "key")
+             .groupBy("node").agg(F.first("component").alias("component"), F.collect_set("key").alias("keys")))
     inner = inner.withColumn("trait", F.lit(None)) if traits is None else inner.join(traits, "node")
     inner = write_table(inner.withColumn("trait", F.col("trait").cast("array<long>")), f"{run}/open")
-    other = inner.select("key", F.col("node").alias("other"), F.col("component").alias("foreign"),
-                         F.col("trait").alias("other_trait"))
+    opened = inner.withColumn("key", F.explode("keys"))
+    other = opened.select("key", F.col("node").alias("other"), F.col("component").alias("foreign"),
+                          F.col("trait").alias("other_trait"), F.col("keys").alias("other_keys"))
     possible = F.lit(True) if likely is None else likely(F.col("trait"), F.col("other_trait"))
-    across = (inner.join(other, "key").where((F.col("component") < F.col("foreign")) & possible)
-              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    first_met = F.col("key").eqNullSafe(F.array_min(F.array_intersect("keys", "other_keys")))
+    across = (opened.join(other, "key").where((F.col("component") < F.col("foreign")) & possible & first_met)
+              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
     return connected_components(links.union(verify(across).select("a", "b")))

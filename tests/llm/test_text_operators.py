@@ -7,14 +7,16 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_lines_once, keep_one_of_near_duplicates
-from fedframe.llm import shingle_join
+from fedframe.llm import line_dedup, shingle_join
 from fedframe.llm.decontamination import find_leaks
 from fedframe.llm.hashing import SEGMENT_BYTES, shingle_set
 from fedframe.llm.line_dedup import drop_repeated_lines
+from fedframe.llm.linking import linked_groups
 from fedframe.llm.repeats import remove_repeats
 from fedframe.llm.sharding import assign_shards, document_shards, hilbert_rank
 from fedframe.llm.shingle_join import near_duplicate_groups
@@ -135,6 +137,29 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_repeated_words_do_not_make_lines_look_alike(spark):
+    texts = ["ab " * 20 + "the " * 20, "cd " * 20 + "the " * 20, "ab " * 19 + "xy " + "the " * 20]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["doc_id", "key", "text"])
+    traits = [t for part in line_dedup._measured(iter([batch])) for t in part["traits"].to_pylist()]
+    pairs = spark.createDataFrame([(traits[0], traits[1]), (traits[0], traits[2])], "x array<long>, y array<long>")
+    near = pairs.select(line_dedup.may_be_near(F.col("x"), F.col("y")).alias("near")).collect()
+    assert [row.near for row in near] == [False, True]
+
+
+def test_pairs_of_several_shared_keys_are_listed_once(spark):
+    keyed = spark.range(12).select(F.col("id").alias("node"), F.explode(F.sequence(F.lit(1), F.lit(6))).alias("key"))
+    traits = keyed.select("node", F.array("node").alias("trait")).distinct()
+    listed = []
+
+    def verify(pairs):
+        listed.append(pairs.collect())
+        return pairs.where("a % 4 = b % 4")
+    groups = linked_groups(keyed, verify, traits)
+    assert {(row.node, row.component) for row in groups.collect()} == {(n, n % 4) for n in range(12)}
+    assert all(len(pairs) == len(set(pairs)) for pairs in listed)
+
+
 def test_edited_lines_match_brute_force(spark):
     rng = random.Random(8)
     lines = []
