@@ -89,4 +89,5 @@ def linked_groups(keyed: DataFrame, verify: Callable[[DataFrame], DataFrame], tr
     first_met = F.col("key").eqNullSafe(F.array_min(F.array_intersect("keys", "other_keys")))
     across = (opened.join(other, "key").where((F.col("component") < F.col("foreign")) & possible & first_met)
               .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
-    return connected_components(links.union(verify(across).select("a", "b")))
+    stars = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(stars.union(verify(across).select("a", "b")))
