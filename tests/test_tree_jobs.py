@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from fedframe.operators import boosting, pools, trees
+from fedframe.operators import boosting, pools, subtrees, trees, votes
 from fedframe.operators.ranking import value_ranges
 from fedframe.plans import tree_jobs as tj
 from fedframe.plans.reference_sql import REQUESTS
@@ -180,3 +180,19 @@ def test_scrambled_votes_equal_votes_on_scrambled_rows():
         if f < 3:
             rows[:, f] = x[:, 3 + f]
         assert got[f"margin_{f}"].tolist() == [sum(brute.predict(tree, v) for tree in forest) for v in rows]
+
+
+def test_votes_by_sets_of_rows_equal_a_walk_for_each_row():
+    rng = np.random.default_rng(5)
+    x = rng.integers(-4, 5, (votes.SET_ROWS + 70, 8)) / 2.0
+    grown = []
+    for size in [1, 2, 9, 300] * 6:
+        own = rng.integers(-4, 5, (8, size)) / 2.0
+        grown.append(subtrees.grow_node(own, rng.random(size) < 0.5, np.ones(size, np.int64), np.arange(size), 1, 10))
+    packed = pd.DataFrame([{c: nodes[c].to_numpy() for c in votes.COLUMNS} for nodes in grown])
+    walked = np.zeros(len(x), np.int64)
+    for nodes in grown:
+        tree = {n.node_id: (n.feature_index, n.threshold, n.prediction) for n in nodes.itertuples()}
+        walked += [brute.predict(tree, row) > 0 for row in x]
+    assert (votes.positive_votes(packed, x) == walked).all()
+    assert (votes.positive_votes(packed.iloc[:0], x) == 0).all()
