@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,11 +57,17 @@ def text_statistics(text: str | None) -> list[float]:
 
 
 def with_statistics(docs: DataFrame, text: Column, name: str = "statistics") -> DataFrame:
-    """``docs`` with a struct column of the statistics of ``text``."""
-    @F.pandas_udf(", ".join(f"{s} double" for s in STATISTICS))
-    def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """``docs`` with a struct column of the statistics of ``text``.
+
+    Texts are taken from Arrow's memory one by one, so a task never holds a batch of them twice.
+    """
+    @F.arrow_udf(", ".join(f"{s} double" for s in STATISTICS))
+    def measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pd.DataFrame([text_statistics(t) for t in batch], columns=STATISTICS, dtype="float64")
+            values = np.zeros((len(STATISTICS), len(batch)))
+            for at, text in enumerate(batch):
+                values[:, at] = text_statistics(text.as_py())
+            yield pa.StructArray.from_arrays([pa.array(row) for row in values], STATISTICS)
     return docs.withColumn(name, measure(text))
 
 
