@@ -93,3 +93,13 @@ def test_scores_of_short_and_very_long_vectors_equal_direct_sums():
     x[5], support[3] = 1e6 + 0.5, 1e6
     want = np.exp(-0.1 * ((x[:, None] - support[None]) ** 2).sum(-1)) @ weights
     assert np.abs(ks._sums(x, support, weights, 0.1) - want).max() < 1e-12
+
+
+def test_scores_do_not_depend_on_how_many_rows_are_multiplied_at_once():
+    rng = np.random.default_rng(4)
+    n, m = 2 * ks.SCORED_ROWS + 5, 2 * ks.SCORED_BY + 7
+    x, support, weights = rng.standard_normal((n, 8)), rng.standard_normal((m, 8)), rng.standard_normal(m)
+    x[:ks.SCORED_ROWS + 1] += 1e6
+    support[[0, m - 1]] += 1e6
+    want = np.exp(-0.1 * ((x[:, None] - support[None]) ** 2).sum(-1)) @ weights
+    assert np.abs(ks._sums(x, support, weights, 0.1) - want).max() < 1e-10
