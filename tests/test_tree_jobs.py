@@ -196,3 +196,31 @@ def test_votes_by_sets_of_rows_equal_a_walk_for_each_row():
         walked += [brute.predict(tree, row) > 0 for row in x]
     assert (votes.positive_votes(packed, x) == walked).all()
     assert (votes.positive_votes(packed.iloc[:0], x) == 0).all()
+
+
+def test_draws_made_in_a_task_are_those_of_the_bootstrap_table(spark):
+    sizes = {3: 1, 5: 40, 8: 700}
+    rows = spark.createDataFrame([(c, i) for c, n in sizes.items() for i in range(n)], "client_id long, row_idx long")
+    want = {(r.client_id, r.tree_id, r.row_idx): (r.multiplicity, r.first_draw) for r in trees.bootstrap(rows).collect()}
+    got = {}
+    for c, n in sizes.items():
+        for t in range(trees.N_TREES):
+            mult, first = subtrees.drawn(c, t, n)
+            got |= {(c, t, i): (mult[i], first[i]) for i in np.flatnonzero(mult)}
+    assert got == want
+
+
+def test_forests_are_the_same_however_sites_are_dealt(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(c, i, [float(v) for v in rng.integers(0, 9, 8)], float(rng.choice([-1, 1])))
+                                  for c in range(4) for i in range(30 + 40 * c)],
+                                 "client_id long, row_idx long, features array<double>, y double")
+
+    def bagged(part):
+        return tj._bagged_rows(part, trees.bootstrap(part))
+
+    sizes = rows.groupBy("client_id").count().withColumnRenamed("count", "_n")
+    want = sorted(tj._grow(rows, str(tmp_path / "level"), bagged).collect())
+    assert sorted(tj._grow(rows, str(tmp_path / "task"), bagged, n_trees=trees.N_TREES).collect()) == want
+    assert sorted(tj._grow(rows, str(tmp_path / "both"), bagged, 100, trees.N_TREES).collect()) == want
+    assert sorted(subtrees.grow_forests(rows, sizes, trees.N_TREES, trees.MAX_DEPTH, site_rows=60).collect()) == want
