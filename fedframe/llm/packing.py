@@ -27,6 +27,8 @@ END_OF_DOCUMENT = 1
 PIECES_PER_GROUP = 16_384
 KNOWN_WORDS = 200_000
 SLICE_BYTES = 1 << 22
+#: Words that the tokenizer gets at once; it takes hundreds of bytes for each.
+LEARNED_WORDS = 1 << 12
 STOPS = (".", ",")
 
 
@@ -89,10 +91,10 @@ class WordTokenizer:
     def _learn(self, new: set[str]) -> None:
         closed = [w for w in new if w[-1:] in STOPS and w[:-1].isalpha()]
         new = new.difference(closed).union([w[:-1] for w in closed], STOPS if closed else ())
-        if plain := [w for w in new if w.isalpha()]:
-            self._learn_together(plain)
-        if other := [w for w in new if not w.isalpha()]:
-            self._learn_each(other)
+        plain, other = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        for words, learn in ((plain, self._learn_together), (other, self._learn_each)):
+            for at in range(0, len(words), LEARNED_WORDS):
+                learn(words[at:at + LEARNED_WORDS])
         self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
 
 

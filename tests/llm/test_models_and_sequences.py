@@ -4,12 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fedframe.llm.chat_format import rotate_perspectives
-from fedframe.llm.packing import best_fit, pack_pieces, tokenize_pieces
+from fedframe.llm.packing import WordTokenizer, best_fit, pack_pieces, tokenize_pieces
 from fedframe.llm.quality import document_quality, fit_rules, score_quality
 from fedframe.llm.toxicity import Lexicon, document_toxicity, fold, learn_lexicon, matches, score_toxicity
 from fedframe.llm.vector_dedup import near_duplicate_vectors
@@ -101,3 +102,17 @@ def test_vector_groups_match_all_cosines(spark, n_random):
     assert (found[:len(vectors)] <= want).all() and found.sum() >= 0.98 * want.sum()
     assert (found[len(vectors):] == 0).all() and (got.kept == (got.index == got.component_id)).all()
     assert got.component_id[len(vectors) - 1] == 0
+
+
+def test_many_new_words_are_tokenized_in_bounded_lots(monkeypatch):
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    lots = []
+    for name in ("_learn_together", "_learn_each"):
+        learn = getattr(WordTokenizer, name)
+        monkeypatch.setattr(WordTokenizer, name,
+                            lambda self, words, learn=learn: (lots.append(len(words)), learn(self, words))[1])
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c for a in letters for b in letters for c in letters] + [f"x{i}" for i in range(9000)]
+    ids, _ = tokenizer.ids(pa.array([" ".join(words)]))
+    assert max(lots) <= 4096 and sum(lots) >= len(words)
+    assert ids.tolist() == tokenizer._tokenizer.encode(" ".join(words), add_special_tokens=False).ids
